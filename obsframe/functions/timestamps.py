@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from obsframe.functions.columns import as_column
 
-# The only accepted layout of a reading time: yyyy-MM-dd HH:mm:ss, nothing more.
-READING_TIME_PATTERN = r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01]) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+# Layout of a reading time: four-digit year, then two digits for every other field.
+READING_TIME_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 
 #: Units accepted by :func:`period_start`.
 PERIOD_UNITS = ("hour", "day", "month", "year")
 
 
 def has_reading_time_shape(text: Column | str) -> Column:
-    """True when the text is laid out exactly as ``yyyy-MM-dd HH:mm:ss``.
+    """True when the text is laid out exactly as ``yyyy-MM-dd HH:mm:ss`` (digits in place).
 
     Null text gives false, so the result can be used directly in a filter.
     """
@@ -28,24 +28,33 @@ def has_reading_time_shape(text: Column | str) -> Column:
     return F.coalesce(c.rlike(READING_TIME_PATTERN), F.lit(False))
 
 
+def reading_time_value(text: Column | str) -> Column:
+    """The time a correctly laid-out text spells, or null when it is no real time.
+
+    Spark's own cast checks the field ranges and the calendar: month 13,
+    February 30, hour 24, minute or second 60 all give null. The cast alone
+    is lenient about layout (it accepts ``2017`` or a ``T`` separator), so it
+    must be paired with :func:`has_reading_time_shape`.
+    """
+    return as_column(text).try_cast("timestamp_ntz")
+
+
 def parse_reading_time(text: Column | str) -> Column:
     """Parse reading-time text into a ``timestamp_ntz`` holding UTC wall-clock time.
 
     The value is null unless the text is a real time written exactly
     ``yyyy-MM-dd HH:mm:ss``: ``2017-02-30 00:00:00``, ``24:00:00``, ``2017``,
     ``2016-05-04T10:00:00``, ``NULL`` and the empty string all give null.
-    Field ranges are checked by the pattern and impossible calendar days by
-    ``try_make_timestamp_ntz``; nothing here can raise, whatever the text.
+    Nothing here can raise, whatever the text.
     """
     c = as_column(text)
+    return F.when(has_reading_time_shape(c), reading_time_value(c))
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).try_cast("int")
 
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
-    return F.when(has_reading_time_shape(c), built)
+def is_valid_reading_time(text: Column | str) -> Column:
+    """True when the text is a real time written exactly ``yyyy-MM-dd HH:mm:ss``."""
+    c = as_column(text)
+    return has_reading_time_shape(c) & reading_time_value(c).isNotNull()
 
 
 def is_missing_time(text: Column | str) -> Column:
@@ -111,15 +120,24 @@ def seconds_of_day(ts: Column | str) -> Column:
 
 
 def clock_between(ts: Column | str, start: str = "12:00:00", end: str = "15:00:00") -> Column:
-    """True when the clock time of ``ts`` lies in ``[start, end]``, both ends included."""
-    return seconds_of_day(ts).between(_clock_seconds(start), _clock_seconds(end))
+    """True when the clock time of ``ts`` lies in ``[start, end]``, both ends included.
+
+    The clock is read from one evaluation of ``ts``: the ``HH:mm:ss`` part of
+    its text form, which sorts like the time. An expensive ``ts`` such as a
+    zone conversion is then computed once rather than once per field, and the
+    text of a ``timestamp_ntz`` does not depend on the session time zone
+    (unlike ``date_format``, which converts through it).
+    """
+    lo, hi = _clock_text(start), _clock_text(end)
+    clock = F.substring(as_column(ts).cast("string"), 12, 8)
+    return clock.between(F.lit(lo), F.lit(hi))
 
 
-def _clock_seconds(text: str) -> int:
+def _clock_text(text: str) -> str:
     parts = [int(p) for p in text.split(":")]
     while len(parts) < 3:
         parts.append(0)
     h, m, s = parts
     if not (0 <= h <= 23 and 0 <= m <= 59 and 0 <= s <= 59):
         raise ValueError(f"invalid clock time {text!r}")
-    return h * 3600 + m * 60 + s
+    return f"{h:02d}:{m:02d}:{s:02d}"

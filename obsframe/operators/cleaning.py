@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.functions.columns import nan_to_null
-from obsframe.functions.timestamps import is_missing_time, parse_reading_time
+from obsframe.functions.timestamps import (
+    is_missing_time,
+    is_valid_reading_time,
+    reading_time_value,
+)
 
 
 def clean_observations(df: DataFrame, measures: Iterable[str] = (), ts_col: str = "datetime") -> DataFrame:
@@ -24,7 +28,9 @@ def clean_observations(df: DataFrame, measures: Iterable[str] = (), ts_col: str
     all other columns are unchanged; the result has at most as many rows as the
     input and does not depend on the session time zone.
     """
-    out = df.withColumn(ts_col, parse_reading_time(ts_col)).where(F.col(ts_col).isNotNull())
+    # Filter on the layout first and convert afterwards: the pattern match runs
+    # once per row, and only the cheap cast is repeated in the projection.
+    out = df.where(is_valid_reading_time(ts_col)).withColumn(ts_col, reading_time_value(ts_col))
     measures = list(measures)
     if measures:
         out = out.withColumns({m: nan_to_null(m) for m in measures})
@@ -41,7 +47,7 @@ def rejected_rows(df: DataFrame, ts_col: str = "datetime") -> DataFrame:
 
     Together with :func:`clean_observations` these are exactly the input rows.
     """
-    return df.where(parse_reading_time(ts_col).isNull())
+    return df.where(~is_valid_reading_time(ts_col))
 
 
 def time_quality_counts(df: DataFrame, keys: list[str], ts_col: str = "datetime") -> DataFrame:
@@ -50,7 +56,7 @@ def time_quality_counts(df: DataFrame, keys: list[str], ts_col: str = "datetime"
     A missing time is null or empty text; any other invalid text, including
     ``NULL``, is malformed. Groups with no invalid row are dropped.
     """
-    valid = parse_reading_time(ts_col).isNotNull()
+    valid = is_valid_reading_time(ts_col)
     missing = is_missing_time(ts_col)
     counts = df.groupBy(*keys).agg(
         F.count_if(missing).alias("missing"),

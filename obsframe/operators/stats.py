@@ -85,18 +85,23 @@ def pooled_stats(long_df: DataFrame, keys: Sequence[str], measures: Sequence[str
 
 def seasonal_range(df: DataFrame, keys: Sequence[str] = ("city",), value_col: str = "temperature",
                    local_col: str = "local_datetime", hot_months=HOT_MONTHS,
-                   cold_months=COLD_MONTHS) -> DataFrame:
+                   cold_months=COLD_MONTHS, window: Column | None = None) -> DataFrame:
     """Per local year and keys: ``hot_mean``, ``cold_mean`` and ``temperature_range``.
 
-    The year and months come from the local time column. Rows with a null value
-    are ignored by the means; a key-year lacking either season is dropped.
+    The year and months come from the local time column. ``window`` is an
+    optional row condition (for instance a clock window); it is applied inside
+    the conditional averages rather than as a separate filter, so the local
+    time is computed once per row and shared by the key, the months and the
+    window. Rows with a null value are ignored by the means; a key-year
+    lacking either season is dropped.
     """
     local = F.col(local_col)
     month = F.month(local)
     v = F.col(value_col)
+    keep = F.lit(True) if window is None else window
     grouped = df.groupBy(F.year(local).alias("year"), *keys).agg(
-        F.avg(F.when(month.isin(*hot_months), v)).alias("hot_mean"),
-        F.avg(F.when(month.isin(*cold_months), v)).alias("cold_mean"),
+        F.avg(F.when(keep & month.isin(*hot_months), v)).alias("hot_mean"),
+        F.avg(F.when(keep & month.isin(*cold_months), v)).alias("cold_mean"),
     )
     return grouped.where(F.col("hot_mean").isNotNull() & F.col("cold_mean").isNotNull()).withColumn(
         "temperature_range", F.abs(F.col("hot_mean") - F.col("cold_mean"))
