@@ -14,21 +14,36 @@ def unpivot_wide(df: DataFrame, ids: Sequence[str], name_col: str, value_col: st
 
     ``values`` defaults to every column not in ``ids``. Header text is kept
     exactly (spaces, quotes, apostrophes, case, Unicode) and null cells stay
-    as rows. Value columns are first cast to ``value_type`` so a column that
-    arrived as all-null text, or as integers beside doubles, still unpivots.
-    Passing an explicit ``values`` list lets Spark prune the other columns.
+    as rows. Columns are addressed by position, so headers that differ only
+    in case (``Oslo`` and ``oslo``) or contain backticks stay distinct. Value
+    columns are cast to ``value_type`` so a column that arrived as all-null
+    text, or as integers beside doubles, still unpivots.
     """
+    names = list(df.columns)
     ids = list(ids)
-    missing = [c for c in ids if c not in df.columns]
+    missing = [c for c in ids if c not in names]
     if missing:
         raise ValueError(f"id columns not found: {missing}")
-    cols = [c for c in df.columns if c not in ids] if values is None else list(values)
-    if not cols:
+    chosen = [c for c in names if c not in ids] if values is None else list(values)
+    absent = [c for c in chosen if c not in names]
+    if absent:
+        raise ValueError(f"value columns not found: {absent}")
+    if not chosen:
         raise ValueError("no value columns to unpivot")
-    if value_type is not None:
-        df = df.select(*[F.col(f"`{c}`") for c in ids],
-                       *[F.col(f"`{c}`").cast(value_type).alias(c) for c in cols])
-    return df.unpivot([F.col(f"`{c}`") for c in ids], [F.col(f"`{c}`") for c in cols], name_col, value_col)
+    positional = df.toDF(*[f"__col{i}" for i in range(len(names))])
+    pos = {n: f"__col{i}" for i, n in enumerate(names)}
+    cells = [
+        F.struct(
+            F.lit(c).alias(name_col),
+            (F.col(pos[c]).cast(value_type) if value_type else F.col(pos[c])).alias(value_col),
+        )
+        for c in chosen
+    ]
+    exploded = positional.select(
+        *[F.col(pos[c]).alias(c) for c in ids], F.explode(F.array(*cells)).alias("__cell")
+    )
+    return exploded.select(*ids, F.col(f"__cell.{name_col}").alias(name_col),
+                           F.col(f"__cell.{value_col}").alias(value_col))
 
 
 def normalized_name(name: str) -> str:
