@@ -19,7 +19,7 @@ from obsframe.functions.timestamps import month_start, utc_date
 from obsframe.functions.weather import SPRING_MONTHS, HOT_MONTHS
 from obsframe.operators import conditions as cond
 from obsframe.operators.ranking import top_k_per_group
-from obsframe.plans.common import WeatherData, log_preview
+from obsframe.plans.common import WeatherData, log_preview, weather_data
 
 
 def _descriptions(wd: WeatherData) -> DataFrame:
@@ -28,17 +28,17 @@ def _descriptions(wd: WeatherData) -> DataFrame:
 
 def daily_condition_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC date and city: clear and not-clear description readings."""
-    return cond.daily_condition_hours(_descriptions(WeatherData(spark, data_dir)))
+    return cond.daily_condition_hours(_descriptions(weather_data(spark, data_dir)))
 
 
 def clear_day_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC date and city: the counts and whether the day counts as clear."""
-    return cond.clear_day_flags(_descriptions(WeatherData(spark, data_dir)))
+    return cond.clear_day_flags(_descriptions(weather_data(spark, data_dir)))
 
 
 def monthly_clear_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month and city: the number of clear days (0 when none)."""
-    flags = cond.clear_day_flags(_descriptions(WeatherData(spark, data_dir)))
+    flags = cond.clear_day_flags(_descriptions(weather_data(spark, data_dir)))
     return cond.monthly_clear_days(flags)
 
 
@@ -47,30 +47,30 @@ def clear_spring_months(spark: SparkSession, data_dir: str, min_days: int = 16)
 
     Logs a preview of the first 10 rows, as the original clear-spring task does.
     """
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     result = cond.clear_months(_descriptions(wd), SPRING_MONTHS, min_days)
     return log_preview(result, ["month_id", "city"], 10, "clear spring months")
 
 
 def clear_hot_months(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
     """Hot-season (June-September) city-months with at least ``min_days`` clear days."""
-    return cond.clear_months(_descriptions(WeatherData(spark, data_dir)), HOT_MONTHS, min_days)
+    return cond.clear_months(_descriptions(weather_data(spark, data_dir)), HOT_MONTHS, min_days)
 
 
 def clear_spring_seasons(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
     """City-years in which March, April and May each have at least ``min_days`` clear days."""
-    seasons = cond.clear_seasons(_descriptions(WeatherData(spark, data_dir)), SPRING_MONTHS, min_days)
+    seasons = cond.clear_seasons(_descriptions(weather_data(spark, data_dir)), SPRING_MONTHS, min_days)
     return seasons.select(F.col("year").cast("int").alias("year"), "city")
 
 
 def clear_spring_every_year(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
     """Cities passing the spring test in every available year, with that number of years."""
-    return cond.clear_every_year(_descriptions(WeatherData(spark, data_dir)), SPRING_MONTHS, min_days)
+    return cond.clear_every_year(_descriptions(weather_data(spark, data_dir)), SPRING_MONTHS, min_days)
 
 
 def category_hours_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, UTC month and condition category: the number of readings."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     labelled = cond.classify_condition(wd.valid("weather_description"), wd.vocabulary)
     return (
         labelled.where(F.col("category").isNotNull())
@@ -86,7 +86,7 @@ def condition_mix_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     per city get their country; the share is a window over at most seven
     category rows per country-year.
     """
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     labelled = cond.classify_condition(wd.valid("weather_description"), wd.vocabulary)
     per_city = (
         labelled.where(F.col("category").isNotNull())
@@ -106,7 +106,7 @@ def condition_mix_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clear_days_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC month: clear days summed over its cities and reporting cities."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     monthly = cond.monthly_clear_days(cond.clear_day_flags(_descriptions(wd)))
     return (
         wd.with_country(monthly)
@@ -117,13 +117,13 @@ def clear_days_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def longest_clear_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC year: the longest run of consecutive clear days and its first date."""
-    flags = cond.clear_day_flags(_descriptions(WeatherData(spark, data_dir)))
+    flags = cond.clear_day_flags(_descriptions(weather_data(spark, data_dir)))
     return cond.longest_clear_streak(flags)
 
 
 def clearest_cities_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per country and year: the ``k`` cities with the most clear spring days."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     spring = _descriptions(wd).where(F.month("date").isin(*SPRING_MONTHS))
     flags = cond.clear_day_flags(spring)
     per_city = flags.groupBy("city", F.year("date").alias("year")).agg(

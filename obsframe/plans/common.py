@@ -20,29 +20,43 @@ from obsframe.operators.cleaning import clean_observations
 from obsframe.operators.joins import city_dimension, enrich_country, lookup_side
 from obsframe.operators.temporal import attach_zone, to_local_time
 from obsframe.sources.tables import (
+    CITY_ATTRIBUTES_SCHEMA,
+    CITY_ZONES_SCHEMA,
+    CONDITION_CATEGORIES_SCHEMA,
     NUMERIC_MEASURES,
     READING_FILES,
-    read_city_attributes,
-    read_city_zones,
-    read_condition_categories,
-    read_raw_readings,
+    reading_schema,
+    table_path,
 )
 
 log = logging.getLogger("obsframe")
 
 
 class WeatherData:
-    """The weather tables of one data folder, in the forms jobs consume."""
+    """The weather tables of one data folder, in the forms jobs consume.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``paths`` overrides the location of individual tables (by table name,
+    such as ``temperature_readings``); the others are ``<data_dir>/<table>.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None,
+                 paths: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.paths = dict(paths or {})
+
+    def table_file(self, table: str) -> str:
+        if table in self.paths:
+            return self.paths[table]
+        if self.data_dir is None:
+            raise ValueError(f"no location given for table {table!r}")
+        return table_path(self.data_dir, table)
 
     # Readings -----------------------------------------------------------------
 
     def raw(self, measure: str) -> DataFrame:
         """A reading file as stored: ``datetime`` text, ``city``, raw value."""
-        return read_raw_readings(self.spark, self.data_dir, measure)
+        return self.spark.read.schema(reading_schema(measure)).parquet(self.table_file(READING_FILES[measure]))
 
     def valid(self, measure: str) -> DataFrame:
         """Rows with a real reading time: ``datetime`` (timestamp_ntz), ``city``, value.
@@ -72,7 +86,7 @@ class WeatherData:
 
     @cached_property
     def city_attributes(self) -> DataFrame:
-        return read_city_attributes(self.spark, self.data_dir)
+        return self.spark.read.schema(CITY_ATTRIBUTES_SCHEMA).parquet(self.table_file("city_attributes"))
 
     @cached_property
     def cities(self) -> DataFrame:
@@ -82,13 +96,13 @@ class WeatherData:
     @cached_property
     def zones(self) -> DataFrame:
         """``city, timezone``, broadcast when its size is proven small."""
-        z = read_city_zones(self.spark, self.data_dir)
+        z = self.spark.read.schema(CITY_ZONES_SCHEMA).parquet(self.table_file("city_zones"))
         return lookup_side(z)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         """``description, category``, broadcast when its size is proven small."""
-        v = read_condition_categories(self.spark, self.data_dir)
+        v = self.spark.read.schema(CONDITION_CATEGORIES_SCHEMA).parquet(self.table_file("condition_categories"))
         return lookup_side(v)
 
     # Derived forms ------------------------------------------------------------
@@ -110,6 +124,11 @@ class WeatherData:
         return out if keep_zone else out.drop("timezone")
 
 
+def weather_data(spark: SparkSession, data: str | WeatherData) -> WeatherData:
+    """Accept either a data folder or an already configured :class:`WeatherData`."""
+    return data if isinstance(data, WeatherData) else WeatherData(spark, data)
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

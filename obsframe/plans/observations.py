@@ -17,18 +17,18 @@ from obsframe.operators import temporal
 from obsframe.operators.cleaning import clean_observations as clean_rows
 from obsframe.operators.cleaning import rejected_rows
 from obsframe.operators.shape import normalize_names as normalize_columns
-from obsframe.plans.common import WeatherData, _union_all
-from obsframe.sources.tables import READING_FILES, read_city_attributes
+from obsframe.plans.common import _union_all, weather_data
+from obsframe.sources.tables import READING_FILES
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings with a valid time; NaN becomes null, nothing else changes."""
-    return WeatherData(spark, data_dir).valid("temperature")
+    return weather_data(spark, data_dir).valid("temperature")
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all four reading files whose time is missing or malformed, tagged with their file."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     parts = [
         rejected_rows(wd.raw(m)).select(
             F.lit(table).alias("source"), F.col("datetime").alias("raw_datetime"), "city"
@@ -40,64 +40,64 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure readings with their UTC calendar date."""
-    return temporal.derive_date(WeatherData(spark, data_dir).valid("pressure"))
+    return temporal.derive_date(weather_data(spark, data_dir).valid("pressure"))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Humidity readings with UTC date, integer year and month, and the month's first day."""
-    df = temporal.derive_date(WeatherData(spark, data_dir).valid("humidity"))
+    df = temporal.derive_date(weather_data(spark, data_dir).valid("humidity"))
     return temporal.calendar_parts(df)
 
 
 def period_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings with the start of their hour, day, month and year."""
-    return temporal.period_buckets(WeatherData(spark, data_dir).valid("temperature"))
+    return temporal.period_buckets(weather_data(spark, data_dir).valid("temperature"))
 
 
 def filter_spring_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description readings of UTC March-May, any year, with their UTC date."""
-    df = temporal.derive_date(WeatherData(spark, data_dir).valid("weather_description"))
+    df = temporal.derive_date(weather_data(spark, data_dir).valid("weather_description"))
     return temporal.filter_months(df, SPRING_MONTHS)
 
 
 def filter_hot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings of UTC June-September, any year, with their UTC date."""
-    df = temporal.derive_date(WeatherData(spark, data_dir).valid("temperature"))
+    df = temporal.derive_date(weather_data(spark, data_dir).valid("temperature"))
     return temporal.filter_months(df, HOT_MONTHS)
 
 
 def filter_cold_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure readings of UTC January-April, any year, with their UTC date."""
-    df = temporal.derive_date(WeatherData(spark, data_dir).valid("pressure"))
+    df = temporal.derive_date(weather_data(spark, data_dir).valid("pressure"))
     return temporal.filter_months(df, COLD_MONTHS)
 
 
 def filter_description(spark: SparkSession, data_dir: str, description: str = "light rain") -> DataFrame:
     """Description readings whose text equals ``description`` exactly."""
-    return cond.filter_description(WeatherData(spark, data_dir).valid("weather_description"), description)
+    return cond.filter_description(weather_data(spark, data_dir).valid("weather_description"), description)
 
 
 def filter_category(spark: SparkSession, data_dir: str, category: str = "wintry_weather") -> DataFrame:
     """Description readings whose text the vocabulary lists under ``category``."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return cond.filter_category(wd.valid("weather_description"), wd.vocabulary, category)
 
 
 def classify_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description readings labelled with their vocabulary category (null when unknown)."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return cond.classify_condition(wd.valid("weather_description"), wd.vocabulary)
 
 
 def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Humidity readings with their city's country (null for unknown city texts)."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return wd.with_country(wd.valid("humidity"))
 
 
 def to_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature readings with the city's zone and local wall-clock time."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return wd.with_local_time(wd.valid("temperature"), keep_zone=True, how="left").select(
         "datetime", "city", "temperature", "timezone", "local_datetime"
     )
@@ -106,14 +106,14 @@ def to_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_of_day(spark: SparkSession, data_dir: str, start: str = "12:00:00",
                        end: str = "15:00:00") -> DataFrame:
     """Temperature readings taken between ``start`` and ``end`` local time, both included."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     local = wd.with_local_time(wd.valid("temperature"))
     return temporal.filter_time_of_day(local, "local_datetime", start, end)
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension as delivered, with normalised column names."""
-    return normalize_columns(read_city_attributes(spark, data_dir))
+    return normalize_columns(weather_data(spark, data_dir).city_attributes)
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     time parsed as UTC wall-clock, and the country attached by a lookup.
     Nothing is deduplicated, imputed or corrected.
     """
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     parts = []
     for m in READING_FILES:
         df = clean_rows(wd.raw(m), [m] if m != "weather_description" else [])

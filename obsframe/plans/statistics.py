@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import period_start
 from obsframe.operators.stats import period_stats, pooled_stats
-from obsframe.plans.common import WeatherData, log_preview
+from obsframe.plans.common import WeatherData, log_preview, weather_data
 
 STAT_MEASURES = ("humidity", "temperature", "pressure")
 
@@ -40,7 +40,7 @@ def country_stats(spark: SparkSession, data_dir: str, unit: str, anchor: str | N
     humidity statistics only; ``anchor=None`` keeps every group of any
     measure and lets null countries match.
     """
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     long = wd.with_country(_long_numeric(wd)).withColumn(unit, period_start("datetime", unit))
     return pooled_stats(long, ["country", unit], STAT_MEASURES, anchor=anchor)
 
@@ -75,26 +75,26 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def city_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city text and UTC year: the three measures' statistics, any measure's groups kept."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     long = _long_numeric(wd).withColumn("year", period_start("datetime", "year"))
     return pooled_stats(long, ["city", "year"], STAT_MEASURES, anchor=None)
 
 
 def period_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC hour: humidity statistics."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return period_stats(wd.with_country(wd.valid("humidity")), ["country"], "humidity", "hour")
 
 
 def period_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC day: temperature statistics."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return period_stats(wd.valid("temperature"), ["city"], "temperature", "day")
 
 
 def period_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC month: pressure statistics (implausible values kept)."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     return period_stats(wd.valid("pressure"), ["city"], "pressure", "month")
 
 
@@ -105,7 +105,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     summarised in every task before the shuffle; rank error is at most
     ``1/accuracy`` of the group size.
     """
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     temps = wd.with_country(wd.valid("temperature").where(F.col("temperature").isNotNull()))
     q = F.percentile_approx("temperature", [0.5, 0.9], accuracy)
     out = temps.groupBy("country", period_start("datetime", "month").alias("month")).agg(
@@ -119,7 +119,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 def approx_reporting_cities(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per country and UTC day: HyperLogLog++ estimate of distinct reporting city texts."""
-    wd = WeatherData(spark, data_dir)
+    wd = weather_data(spark, data_dir)
     temps = wd.with_country(wd.valid("temperature").select("datetime", "city"))
     return temps.groupBy("country", period_start("datetime", "day").alias("date")).agg(
         F.approx_count_distinct("city", rsd).alias("approx_cities")
