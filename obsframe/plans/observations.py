@@ -16,6 +16,7 @@ from obsframe.operators import conditions as cond
 from obsframe.operators import temporal
 from obsframe.operators.cleaning import clean_observations as clean_rows
 from obsframe.operators.cleaning import rejected_rows
+from obsframe.operators.joins import join_mapped
 from obsframe.operators.shape import normalize_names as normalize_columns
 from obsframe.plans.common import _union_all, weather_data
 from obsframe.sources.tables import READING_FILES
@@ -141,3 +142,21 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     long = wd.with_country(_union_all(parts))
     return long.select("measure", "datetime", "date", "city", "country", "value", "weather_description")
+
+
+def readings_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pressure readings of known cities with the city's coordinates.
+
+    An inner mapped join: readings whose city text matches no dimension row
+    are left out, and the city column is renamed ``station`` on the way out.
+    Columns: ``datetime, station, pressure, latitude, longitude``.
+    """
+    wd = weather_data(spark, data_dir)
+    return join_mapped(
+        wd.valid("pressure"),
+        wd.cities,
+        {"city": "city"},
+        {"left": {"datetime": None, "city": "station", "pressure": None},
+         "right": {"latitude": None, "longitude": None}},
+        how="inner",
+    )
