@@ -96,22 +96,57 @@ def clear_months(df: DataFrame, season, min_days: int = 15, date_col: str = "dat
     return monthly.where(F.col("clear_days") >= F.lit(min_days))
 
 
-def clear_seasons(df: DataFrame, season, min_days: int = 15, date_col: str = "date",
-                  city_col: str = "city", description_col: str = "weather_description") -> DataFrame:
-    """(year, city) pairs in which every month of the season reaches ``min_days``.
+def seasons_from_monthly(monthly: DataFrame, season, min_days: int = 15, city_col: str = "city") -> DataFrame:
+    """(year, city) pairs whose every season month in ``monthly`` reaches ``min_days``.
 
-    A month without rows fails. Seasons group by calendar year.
+    ``monthly`` is the output of :func:`monthly_clear_days` (one row per
+    observed month and city); a month without a row fails.
     """
     months = season_months(season)
-    passing = clear_months(df, months, min_days, date_col, city_col, description_col)
+    in_season = monthly.where(F.month("month_id").isin(*months))
     return (
-        passing.groupBy(F.year("month_id").alias("year"), F.col(city_col))
+        in_season.where(F.col("clear_days") >= F.lit(min_days))
+        .groupBy(F.year("month_id").alias("year"), F.col(city_col))
         .agg(F.count_distinct(F.month("month_id")).alias("__months"))
         .where(F.col("__months") == F.lit(len(set(months))))
         .drop("__months")
     )
 
 
+def every_year_from_monthly(monthly: DataFrame, season, min_days: int = 15, city_col: str = "city") -> DataFrame:
+    """Cities passing :func:`seasons_from_monthly` in every available year, with that count.
+
+    A year is available when any city has an observed season month in it,
+    whatever its clear days. ``monthly`` is read twice (the available years
+    and the passing seasons), so callers working on large inputs should
+    materialize it first.
+    """
+    months = season_months(season)
+    observed = monthly.where(F.month("month_id").isin(*months))
+    available = observed.select(F.count_distinct(F.year("month_id"))).scalar()
+    passing = seasons_from_monthly(observed, months, min_days, city_col)
+    per_city = passing.groupBy(city_col).agg(F.count(F.lit(1)).alias("years"))
+    return per_city.where(F.col("years") == available)
+
+
+def season_monthly_clear_days(df: DataFrame, season, date_col: str = "date", city_col: str = "city",
+                              description_col: str = "weather_description") -> DataFrame:
+    """Clear days per observed (month, city) of the season; the season filter runs on the readings."""
+    months = season_months(season)
+    in_season = df.where(F.month(F.col(date_col)).isin(*months))
+    return monthly_clear_days(clear_day_flags(in_season, date_col, city_col, description_col), date_col, city_col)
+
+
+def clear_seasons(df: DataFrame, season, min_days: int = 15, date_col: str = "date",
+                  city_col: str = "city", description_col: str = "weather_description") -> DataFrame:
+    """(year, city) pairs in which every month of the season reaches ``min_days``.
+
+    A month without rows fails. Seasons group by calendar year.
+    """
+    monthly = season_monthly_clear_days(df, season, date_col, city_col, description_col)
+    return seasons_from_monthly(monthly, season, min_days, city_col)
+
+
 def clear_every_year(df: DataFrame, season, min_days: int = 15, date_col: str = "date",
                      city_col: str = "city", description_col: str = "weather_description") -> DataFrame:
     """Cities that pass :func:`clear_seasons` in every available year.
@@ -120,12 +155,8 @@ def clear_every_year(df: DataFrame, season, min_days: int = 15, date_col: str =
     the description. Output: ``city, years`` (the number of available years).
     A year in which no city passes empties the result.
     """
-    months = season_months(season)
-    in_season = df.where(F.month(F.col(date_col)).isin(*months))
-    available = in_season.select(F.count_distinct(F.year(F.col(date_col)))).scalar()
-    seasons = clear_seasons(in_season, months, min_days, date_col, city_col, description_col)
-    per_city = seasons.groupBy(city_col).agg(F.count(F.lit(1)).alias("years"))
-    return per_city.where(F.col("years") == available)
+    monthly = season_monthly_clear_days(df, season, date_col, city_col, description_col)
+    return every_year_from_monthly(monthly, season, min_days, city_col)
 
 
 def longest_clear_streak(flags: DataFrame, date_col: str = "date", city_col: str = "city") -> DataFrame:
@@ -133,29 +164,32 @@ def longest_clear_streak(flags: DataFrame, date_col: str = "date", city_col: str
 
     ``flags`` has one row per observed (date, city) with ``is_clear_day``. A
     date without rows or not clear breaks a run and runs stop at January 1.
-    Consecutive clear dates share ``date - row_number``, which labels each run
-    (gaps and islands); windows hold one row per clear day of one city-year.
-    Columns: ``city, year, longest_streak`` (0 without clear days) and
-    ``streak_start`` (earliest start among the longest runs, null for 0).
+    A running count of clear days per city-year turns each run into a
+    constant ``date - count`` label (gaps and islands); the window holds one
+    row per observed day of one city-year, and everything after it is two
+    partial aggregations. Columns: ``city, year, longest_streak`` (0 without
+    clear days) and ``streak_start`` (earliest start among the longest runs,
+    null for 0).
     """
-    year = F.year(F.col(date_col)).alias("year")
-    observed = flags.select(F.col(city_col), year).distinct()
-    clear = flags.where(F.col("is_clear_day")).select(F.col(city_col), F.col(date_col), year)
-    order = Window.partitionBy(city_col, "year").orderBy(date_col)
-    runs = (
-        clear.withColumn("__run", F.date_sub(F.col(date_col), F.row_number().over(order)))
-        .groupBy(city_col, "year", "__run")
-        .agg(F.count(F.lit(1)).alias("__len"), F.min(date_col).alias("__start"))
+    year = F.year(F.col(date_col))
+    clear = F.col("is_clear_day")
+    order = Window.partitionBy(city_col, year).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.sum(F.when(clear, 1).otherwise(0)).over(order).cast("int")
+    labelled = flags.select(
+        F.col(city_col), year.alias("year"), F.col(date_col), clear.alias("__clear"),
+        F.when(clear, F.date_sub(F.col(date_col), seen)).alias("__run"),
+    )
+    runs = labelled.groupBy(city_col, "year", "__run").agg(
+        F.count_if("__clear").alias("__len"), F.min(F.when(F.col("__clear"), F.col(date_col))).alias("__start")
     )
-    best = Window.partitionBy(city_col, "year").orderBy(F.col("__len").desc(), F.col("__start").asc())
-    longest = (
-        runs.withColumn("__pick", F.row_number().over(best))
-        .where(F.col("__pick") == 1)
-        .select(city_col, "year", F.col("__len").alias("longest_streak"), F.col("__start").alias("streak_start"))
+    # Longest first, then earliest: the largest (length, -start) pair.
+    best = runs.groupBy(city_col, "year").agg(
+        F.max(F.struct(F.col("__len"), F.negative(F.unix_date(F.col("__start"))).alias("__neg"),
+                       F.col("__start"))).alias("__best")
     )
-    return observed.join(longest, [city_col, "year"], "left").select(
+    return best.select(
         F.col(city_col),
         F.col("year").cast("int").alias("year"),
-        F.coalesce(F.col("longest_streak"), F.lit(0)).cast("int").alias("longest_streak"),
-        F.col("streak_start"),
+        F.col("__best.__len").cast("int").alias("longest_streak"),
+        F.col("__best.__start").alias("streak_start"),
     )

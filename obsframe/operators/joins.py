@@ -25,10 +25,10 @@ JOIN_TYPES = {
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
+    Meant for tables read straight from files, whose row count Spark takes
+    from Parquet footers without reading the data.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def lookup_side(dim: DataFrame, size_source: DataFrame | None = None,

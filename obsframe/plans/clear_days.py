@@ -20,6 +20,7 @@ from obsframe.functions.weather import SPRING_MONTHS, HOT_MONTHS
 from obsframe.operators import conditions as cond
 from obsframe.operators.ranking import top_k_per_group
 from obsframe.plans.common import WeatherData, log_preview, weather_data
+from obsframe.sources.scratch import materialize
 
 
 def _descriptions(wd: WeatherData) -> DataFrame:
@@ -64,8 +65,14 @@ def clear_spring_seasons(spark: SparkSession, data_dir: str, min_days: int = 15)
 
 
 def clear_spring_every_year(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
-    """Cities passing the spring test in every available year, with that number of years."""
-    return cond.clear_every_year(_descriptions(weather_data(spark, data_dir)), SPRING_MONTHS, min_days)
+    """Cities passing the spring test in every available year, with that number of years.
+
+    The spring month counts (one row per observed city-month) are materialized
+    once, because both the available years and the passing seasons read them.
+    """
+    wd = weather_data(spark, data_dir)
+    monthly = materialize(cond.season_monthly_clear_days(_descriptions(wd), SPRING_MONTHS))
+    return cond.every_year_from_monthly(monthly, SPRING_MONTHS, min_days)
 
 
 def category_hours_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

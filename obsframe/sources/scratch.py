@@ -30,3 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint folder and return a DataFrame reading it.
+
+    For a small intermediate result (say, one row per city and year) that a
+    job uses in several branches: without it every branch would recompute it
+    from the readings. Writing a table computes it exactly once (a reliable
+    RDD checkpoint would compute it a second time to save it), the files
+    live in shared storage that survives a lost executor, and the returned
+    plan no longer carries the lineage back to the scans.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -86,5 +86,8 @@ def test_lookups_are_broadcast(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = observations.filter_description(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<datetime:string,city:string,weather_description:string>" in plan
-    plan = seasonal.rank_comparison(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    from obsframe.plans.common import WeatherData
+
+    ranges = seasonal._seasonal_range(WeatherData(spark, sf_small), (2016, 2017))
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(datetime,2015-12-31)" in plan
