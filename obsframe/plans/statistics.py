@@ -98,12 +98,13 @@ def period_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_stats(wd.valid("pressure"), ["city"], "pressure", "month")
 
 
-def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Per country and UTC month: exact count, approximate median and 90th percentile.
 
     ``percentile_approx`` merges per-task summaries, so the hottest country is
     summarised in every task before the shuffle; rank error is at most
-    ``1/accuracy`` of the group size.
+    ``1/accuracy`` of the group size (0.1 % by default), and each summary's
+    size depends on ``accuracy``, not on the number of readings.
     """
     wd = weather_data(spark, data_dir)
     temps = wd.with_country(wd.valid("temperature").where(F.col("temperature").isNotNull()))
@@ -117,8 +118,13 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def approx_reporting_cities(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per country and UTC day: HyperLogLog++ estimate of distinct reporting city texts."""
+def approx_reporting_cities(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Per country and UTC day: HyperLogLog++ estimate of distinct reporting city texts.
+
+    With ``rsd=0.02`` each group keeps 4,096 registers (about 3 KB) and the
+    standard error is about 1.6 %, so an estimate is off by more than 5 % in
+    roughly one group in 500; small counts are nearly exact.
+    """
     wd = weather_data(spark, data_dir)
     temps = wd.with_country(wd.valid("temperature").select("datetime", "city"))
     return temps.groupBy("country", period_start("datetime", "day").alias("date")).agg(
