@@ -44,28 +44,17 @@ def period_stats(df: DataFrame, dimensions: Sequence[str], measure: str, unit: s
     return df.groupBy(*dims, bucket).agg(*stat_columns(F.col(measure), measure))
 
 
-def pooled_stats(long_df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                 anchor: str | None = None, measure_col: str = "measure",
-                 value_col: str = "value") -> DataFrame:
-    """Statistics of several measures side by side from one long table, in one aggregation.
-
-    ``long_df`` holds one row per reading with the measure's name in
-    ``measure_col`` and its value in ``value_col``. Grouping once on ``keys``
-    with conditional aggregates replaces one aggregation per measure plus the
-    joins that would put them side by side.
-
-    With ``anchor=None`` every key found for any measure appears and null keys
-    form groups of their own. With an anchor measure the result has the
-    anchor's groups only, and the other measures' statistics are null where a
-    key is null, as a left join on plain equality would leave them.
-    """
+def _pooled_aggregates(measures: Sequence[str], measure_col: str, value_col: str) -> list[Column]:
     m = F.col(measure_col)
     v = F.col(value_col)
     aggs: list[Column] = []
     for name in measures:
         aggs.append(F.count_if(m == F.lit(name)).alias(f"__rows_{name}"))
         aggs.extend(stat_columns(F.when(m == F.lit(name), v), name))
-    grouped = long_df.where(m.isin(*measures)).groupBy(*keys).agg(*aggs)
+    return aggs
+
+
+def _anchored(grouped: DataFrame, keys: Sequence[str], measures: Sequence[str], anchor: str | None) -> DataFrame:
     if anchor is None:
         return grouped.drop(*[f"__rows_{n}" for n in measures])
     if anchor not in measures:
@@ -83,6 +72,65 @@ def pooled_stats(long_df: DataFrame, keys: Sequence[str], measures: Sequence[str
     return out.drop(*[f"__rows_{n}" for n in measures])
 
 
+def pooled_stats(long_df: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                 anchor: str | None = None, measure_col: str = "measure",
+                 value_col: str = "value") -> DataFrame:
+    """Statistics of several measures side by side from one long table, in one aggregation.
+
+    ``long_df`` holds one row per reading with the measure's name in
+    ``measure_col`` and its value in ``value_col``. Grouping once on ``keys``
+    with conditional aggregates replaces one aggregation per measure plus the
+    joins that would put them side by side.
+
+    With ``anchor=None`` every key found for any measure appears and null keys
+    form groups of their own. With an anchor measure the result has the
+    anchor's groups only, and the other measures' statistics are null where a
+    key is null, as a left join on plain equality would leave them.
+    """
+    m = F.col(measure_col)
+    grouped = long_df.where(m.isin(*measures)).groupBy(*keys).agg(
+        *_pooled_aggregates(measures, measure_col, value_col)
+    )
+    return _anchored(grouped, keys, measures, anchor)
+
+
+def pooled_stats_sets(long_df: DataFrame, sets: dict[str, Sequence[str]], measures: Sequence[str],
+                      measure_col: str = "measure", value_col: str = "value") -> DataFrame:
+    """:func:`pooled_stats` for several groupings at once, from one scan and one shuffle.
+
+    ``sets`` maps a name to the key columns of one grouping (for example
+    ``{"month": ["country", "month"], "year": ["country", "year"]}``). The
+    result has every key column, the statistics and ``grouping_set`` naming
+    the grouping of each row; split it with :func:`stats_for_set`. Keys absent
+    from a grouping are null in its rows.
+    """
+    names = list(sets)
+    all_keys: list[str] = []
+    for keys in sets.values():
+        for k in keys:
+            if k not in all_keys:
+                all_keys.append(k)
+    m = F.col(measure_col)
+    grouped = long_df.where(m.isin(*measures)).groupingSets(
+        [[F.col(k) for k in sets[n]] for n in names], *[F.col(k) for k in all_keys]
+    ).agg(*_pooled_aggregates(measures, measure_col, value_col), F.grouping_id().alias("__gid"))
+    label = None
+    for n in names:
+        gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in sets[n])
+        label = (F.when(F.col("__gid") == F.lit(gid), F.lit(n)) if label is None
+                 else label.when(F.col("__gid") == F.lit(gid), F.lit(n)))
+    return grouped.withColumn("grouping_set", label).drop("__gid")
+
+
+def stats_for_set(combined: DataFrame, name: str, keys: Sequence[str], measures: Sequence[str],
+                  anchor: str | None = None) -> DataFrame:
+    """One grouping's rows from :func:`pooled_stats_sets`, shaped like :func:`pooled_stats`."""
+    rows = combined.where(F.col("grouping_set") == F.lit(name))
+    cols = list(keys) + [c for c in combined.columns
+                         if c.startswith("__rows_") or any(c.startswith(f"{p}_") for p in STAT_PREFIXES)]
+    return _anchored(rows.select(*cols), keys, measures, anchor)
+
+
 def seasonal_range(df: DataFrame, keys: Sequence[str] = ("city",), value_col: str = "temperature",
                    local_col: str = "local_datetime", hot_months=HOT_MONTHS,
                    cold_months=COLD_MONTHS, window: Column | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import period_start
-from obsframe.operators.stats import period_stats, pooled_stats
+from obsframe.operators.stats import period_stats, pooled_stats, pooled_stats_sets
 from obsframe.plans.common import WeatherData, log_preview, weather_data
 
 STAT_MEASURES = ("humidity", "temperature", "pressure")
@@ -45,6 +45,17 @@ def country_stats(spark: SparkSession, data_dir: str, unit: str, anchor: str | N
     return pooled_stats(long, ["country", unit], STAT_MEASURES, anchor=anchor)
 
 
+def country_stats_sets(spark: SparkSession, data_dir: str, units: list[str]) -> DataFrame:
+    """Country statistics for several period units from one grouping-sets aggregation.
+
+    Rows carry ``grouping_set`` (the unit) and a column per unit; split them
+    with :func:`obsframe.operators.stats.stats_for_set`.
+    """
+    wd = weather_data(spark, data_dir)
+    long = wd.with_country(_long_numeric(wd)).withColumns({u: period_start("datetime", u) for u in units})
+    return pooled_stats_sets(long, {u: ["country", u] for u in units}, STAT_MEASURES)
+
+
 def country_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC month (first day): the three measures' statistics. Logs a preview."""
     result = country_stats(spark, data_dir, "month")
