@@ -72,7 +72,7 @@ class WeatherData:
             self.raw(m).select(F.lit(table).alias("source"), *columns)
             for m, table in READING_FILES.items()
         ]
-        return _union_all(parts)
+        return union_all(parts)
 
     def valid_tagged(self, columns=("datetime", "city")) -> DataFrame:
         """Valid rows of the four reading files with a ``source`` column."""
@@ -80,7 +80,7 @@ class WeatherData:
             self.valid(m).select(F.lit(table).alias("source"), *columns)
             for m, table in READING_FILES.items()
         ]
-        return _union_all(parts)
+        return union_all(parts)
 
     # Lookups ------------------------------------------------------------------
 
@@ -129,7 +129,8 @@ def weather_data(spark: SparkSession, data: str | WeatherData) -> WeatherData:
     return data if isinstance(data, WeatherData) else WeatherData(spark, data)
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

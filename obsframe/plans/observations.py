@@ -18,7 +18,7 @@ from obsframe.operators.cleaning import clean_observations as clean_rows
 from obsframe.operators.cleaning import rejected_rows
 from obsframe.operators.joins import join_mapped
 from obsframe.operators.shape import normalize_names as normalize_columns
-from obsframe.plans.common import _union_all, weather_data
+from obsframe.plans.common import union_all, weather_data
 from obsframe.sources.tables import READING_FILES
 
 
@@ -36,7 +36,7 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for m, table in READING_FILES.items()
     ]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.lit(None).cast("string") if numeric else F.col(m)).alias("weather_description"),
             )
         )
-    long = wd.with_country(_union_all(parts))
+    long = wd.with_country(union_all(parts))
     return long.select("measure", "datetime", "date", "city", "country", "value", "weather_description")
 
 
