@@ -64,6 +64,12 @@ def clear_spring_seasons(spark: SparkSession, data_dir: str, min_days: int = 15)
     return seasons.select(F.col("year").cast("int").alias("year"), "city")
 
 
+def clear_hot_seasons(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
+    """City-years in which June, July, August and September each have at least ``min_days`` clear days."""
+    seasons = cond.clear_seasons(_descriptions(weather_data(spark, data_dir)), HOT_MONTHS, min_days)
+    return seasons.select(F.col("year").cast("int").alias("year"), "city")
+
+
 def clear_spring_every_year(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
     """Cities passing the spring test in every available year, with that number of years.
 

@@ -19,6 +19,7 @@ from obsframe.operators.cleaning import rejected_rows
 from obsframe.operators.joins import join_mapped
 from obsframe.operators.shape import normalize_names as normalize_columns
 from obsframe.plans.common import union_all, weather_data
+from obsframe.sources.scratch import fresh_work_dir
 from obsframe.sources.tables import READING_FILES
 
 
@@ -27,9 +28,8 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_data(spark, data_dir).valid("temperature")
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of all four reading files whose time is missing or malformed, tagged with their file."""
-    wd = weather_data(spark, data_dir)
+def rejected_readings(wd) -> DataFrame:
+    """Rows of all four reading files whose time is missing or malformed: ``source, raw_datetime, city``."""
     parts = [
         rejected_rows(wd.raw(m)).select(
             F.lit(table).alias("source"), F.col("datetime").alias("raw_datetime"), "city"
@@ -39,6 +39,20 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write the rows whose time is missing or malformed to a quarantine table and return it.
+
+    The table goes to ``quarantine_dir`` (a new folder under the session's
+    checkpoint folder when not given), partitioned by source file, so each
+    file's rejects can be inspected or replayed on their own. Together with
+    the valid rows these are exactly each file's rows.
+    """
+    wd = weather_data(spark, data_dir)
+    target = quarantine_dir or fresh_work_dir(spark, "quarantine")
+    rejected_readings(wd).write.mode("errorifexists").partitionBy("source").parquet(target)
+    return spark.read.parquet(target).select("source", "raw_datetime", "city")
+
+
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure readings with their UTC calendar date."""
     return temporal.derive_date(weather_data(spark, data_dir).valid("pressure"))
