@@ -241,3 +241,18 @@ def test_normalize_names(spark):
     assert once.first() == ("Milan", 28.5, 5.2)
     with pytest.raises(ValueError):
         normalize_names(spark.createDataFrame([(1, 2)], "`A b` int, a_b int"))
+
+
+def test_spread_ranks_equal_window_ranks(spark):
+    import random
+
+    from obsframe.operators.ranking import rank_within_sized, rank_within_spread
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["A", "A", "A", "B", None]), rng.choice([2016, 2017]), f"c{i}",
+             float(rng.randint(0, 50)) if rng.random() > 0.02 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "country string, year int, city string, s double")
+    plain = {r.city: r.rank for r in rank_within(df, ["country", "year"], "s").collect()}
+    spread = {r.city: r.rank for r in rank_within_spread(df, ["country", "year"], "s", buckets=8).collect()}
+    sized = {r.city: r.rank for r in rank_within_sized(df, ["country", "year"], "s", max_group_rows=10).collect()}
+    assert plain == spread == sized
