@@ -19,9 +19,11 @@ SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("sql_path", SQL_FILES, ids=lambda p: p.stem)
-def test_stream_matches_statement(spark, sf_small, sql_path):
-    df = getattr(jobs, sql_path.stem)(spark, sf_small)
-    assert_same_rows(df, sql_path.read_text(), sf_small)
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_stream_matches_statement(spark, request, folder, sql_path):
+    data_dir = request.getfixturevalue(folder)
+    df = getattr(jobs, sql_path.stem)(spark, data_dir)
+    assert_same_rows(df, sql_path.read_text(), data_dir)
 
 
 def _split_shuffled(table_file: str, out_dir: Path, parts: int, seed: int) -> list[Path]:
