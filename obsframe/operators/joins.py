@@ -2,8 +2,8 @@
 
 Facts (readings) are large and skewed by city; dimensions (cities, zones,
 the condition vocabulary) are small. Lookups therefore broadcast the
-dimension, but only after proving its size with a bounded count; a
-dimension past the bound is joined by an ordinary shuffle join instead.
+dimension, but only after proving its size with a row count; a dimension
+past the bound is joined by an ordinary shuffle join instead.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@
 hands out the forms the jobs need: valid readings with a parsed UTC time and
 NaN turned into null, the deduplicated city dimension, city zones and the
 condition vocabulary. Lookup tables are marked for broadcast only after a
-bounded row count proves they fit; otherwise Spark joins them by shuffle.
+row count proves they fit; otherwise Spark joins them by shuffle.
 """
 
 from __future__ import annotations
@@ -114,8 +114,9 @@ class WeatherData:
     def with_local_time(self, df: DataFrame, keep_zone: bool = False, how: str = "inner") -> DataFrame:
         """Attach the city's zone and the row's local wall-clock time.
 
-        With ``how="inner"`` rows of cities without a zone row are dropped;
-        rows whose zone is null keep a null local time.
+        With ``how="inner"`` (the default) readings of cities without a zone
+        row or with a null zone are dropped; with ``how="left"`` they stay,
+        with a null zone and a null local time.
         """
         zones = self.zones
         if how == "inner":
