@@ -2,34 +2,53 @@
 
 Streaming aggregations in ``update`` mode emit, per micro-batch, the full new
 value of every key that changed. Plain Parquet cannot update rows in place,
-so each batch's changes are written to their own folder, ``batch=<id>``,
-replacing whatever an earlier attempt of the same batch left there. The
-current table is, per key, the row of the highest batch.
+so each batch's changes are written to their own folder,
+``changes/batch=<id>``, replacing whatever an earlier attempt of the same
+batch left there. The current table is, per key, the row of the highest
+batch.
 
 This makes the sink idempotent: after a failure Spark replays a batch with
 the same id, the same input and the same state, so the rewrite gives the
 same folder and nothing is lost or counted twice. Writes are proportional to
 the changed keys, not to the whole table.
+
+Every ``snapshot_every`` batches the current table is also written whole to
+``snapshots/upto=<id>``; readers then combine the newest snapshot with the
+batches after it, so reads stay bounded however long the stream runs. Older
+folders are left in place for the owner of the storage to expire.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
 PRESENT_COL = "present"
+_SNAPSHOT_DIR = re.compile(r"/upto=(\d+)/")
 
 
 class ChangeLog:
     """Versions of keyed rows, one folder per micro-batch, under ``path``."""
 
-    def __init__(self, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(self, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+                 snapshot_every: int | None = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.snapshot_every = snapshot_every
+
+    @property
+    def changes_path(self) -> str:
+        return f"{self.path}/changes"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
 
     def write(self, changes: DataFrame, batch_id: int, present: Column | None = None) -> None:
         """Record the new value of every key in ``changes`` as of ``batch_id``.
@@ -41,22 +60,61 @@ class ChangeLog:
         writer = out.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
+        writer.parquet(f"{self.changes_path}/{BATCH_COL}={int(batch_id)}")
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._snapshot(changes.sparkSession, batch_id)
+
+    def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        rows = self._versions(spark, upto=batch_id)
+        writer = self._latest(rows).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.snapshots_path}/upto={int(batch_id)}")
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            files = spark.read.parquet(self.snapshots_path).inputFiles()
+        except AnalysisException:
+            return None
+        ids = [int(m.group(1)) for f in files for m in [_SNAPSHOT_DIR.search(f)] if m]
+        return max(ids) if ids else None
+
+    def _versions(self, spark: SparkSession, upto: int | None = None, where: Column | None = None) -> DataFrame:
+        """Snapshot rows (as of its batch) plus the change rows after it, each with ``batch``."""
+        base = self._latest_snapshot(spark)
+        if upto is not None and base is not None and base > upto:
+            base = None
+        changes = spark.read.parquet(self.changes_path)
+        if base is not None:
+            changes = changes.where(F.col(BATCH_COL) > F.lit(base))
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_COL) <= F.lit(upto))
+        if where is not None:
+            changes = changes.where(where)
+        if base is None:
+            return changes
+        snap = spark.read.parquet(f"{self.snapshots_path}/upto={base}")
+        if where is not None:
+            snap = snap.where(where)
+        snap = snap.withColumn(BATCH_COL, F.lit(base)).withColumn(PRESENT_COL, F.lit(True))
+        return changes.unionByName(snap)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [c for c in versions.columns if c not in self.keys and c != BATCH_COL]
+        latest = versions.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
+        )
+        flat = latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+        return flat.where(F.col(PRESENT_COL)).drop(PRESENT_COL)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """Every recorded version, with its ``batch`` number."""
-        return spark.read.parquet(self.path)
+        """Every recorded change, with its ``batch`` number."""
+        return spark.read.parquet(self.changes_path)
 
     def current(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The latest version of each key still present, without bookkeeping columns.
 
-        ``where`` filters the log before versions are compared; filters on the
+        ``where`` filters rows before versions are compared; filters on the
         partition columns prune whole folders.
         """
-        log = self.history(spark)
-        if where is not None:
-            log = log.where(where)
-        values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
-        flat = latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
-        return flat.where(F.col(PRESENT_COL)).drop(PRESENT_COL)
+        return self._latest(self._versions(spark, where=where))

@@ -179,7 +179,7 @@ def start_daily_condition_hours(spark: SparkSession, source: str, out_dir: str,
 def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                              trigger: dict | None = None, max_files_per_trigger: int | None = None,
                              months: tuple[int, ...] | None = None, min_days: int | None = None,
-                             allowed_lateness: str | None = None) -> StreamRun:
+                             allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
     """Keep per (UTC month, city) clear-day counts current as description readings arrive.
 
     Readings are first counted per (date, city) by Spark's stateful
@@ -189,7 +189,9 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
     month partitions, and written to the monthly change log. A late row can
     therefore turn a day from clear to not clear and back.
 
-    With ``months`` only readings of those UTC months count; with
+    ``snapshot_every`` sets how often each change log writes a full snapshot
+    that later reads start from. With ``months`` only readings of those UTC
+    months count; with
     ``min_days`` a city-month belongs to the result only while its clear
     days reach that number, and leaves it when they no longer do.
     """
@@ -200,8 +202,9 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
         valid = valid.where(F.month("datetime").isin(*months))
     if allowed_lateness:
         valid = valid.withWatermark("datetime", allowed_lateness)
-    daily_log = ChangeLog(f"{out_dir}/daily", ["date", "city"], partition_by=["month_id"])
-    monthly_log = ChangeLog(f"{out_dir}/monthly", ["month_id", "city"])
+    daily_log = ChangeLog(f"{out_dir}/daily", ["date", "city"], partition_by=["month_id"],
+                          snapshot_every=snapshot_every)
+    monthly_log = ChangeLog(f"{out_dir}/monthly", ["month_id", "city"], snapshot_every=snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("month_id", month_start("date")).persist()

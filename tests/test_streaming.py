@@ -51,13 +51,16 @@ def test_monthly_clear_days_survives_restart_and_late_rows(spark, sf_odd, tmp_pa
     # First run sees half of the files, one file per micro-batch, then stops.
     for f in files[:3]:
         f.rename(incoming / f.name)
-    run = jobs.start_monthly_clear_days(spark, str(incoming), out, ckpt, max_files_per_trigger=1)
+    run = jobs.start_monthly_clear_days(spark, str(incoming), out, ckpt, max_files_per_trigger=1,
+                                        snapshot_every=2)
     run.await_all()
     # The rest arrive later; a new run resumes from the same checkpoint.
     for f in files[3:]:
         f.rename(incoming / f.name)
-    run = jobs.start_monthly_clear_days(spark, str(incoming), out, ckpt, max_files_per_trigger=2)
+    run = jobs.start_monthly_clear_days(spark, str(incoming), out, ckpt, max_files_per_trigger=1,
+                                        snapshot_every=2)
     run.await_all()
+    assert run.logs["monthly"]._latest_snapshot(spark) == 4
     got = run.logs["monthly"].current(spark).select("month_id", "city", "clear_days")
     assert_same_rows(got, (SQL_DIR / "stream_monthly_clear_days.sql").read_text(), sf_odd)
 
