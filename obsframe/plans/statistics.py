@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsframe.functions.timestamps import period_start
+from obsframe.functions.timestamps import month_start, period_start
 from obsframe.operators.stats import period_stats, pooled_stats, pooled_stats_sets
 from obsframe.plans.common import WeatherData, log_preview, weather_data
 
@@ -84,6 +84,21 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return stats.orderBy(F.col("country").asc_nulls_first(), F.col("month").asc()).limit(n)
 
 
+def country_stats_local_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and local month: statistics of the three measures in each city's own calendar.
+
+    A reading's month is the first day of the month of its local time in the
+    city's zone, so readings near midnight at a month's end land in the month
+    the city itself was in. Readings of cities without a zone are left out;
+    every (country, local month) that any measure has appears, null country
+    as a group of its own.
+    """
+    wd = weather_data(spark, data_dir)
+    local = wd.with_local_time(_long_numeric(wd))
+    long = wd.with_country(local).withColumn("local_month", month_start("local_datetime"))
+    return pooled_stats(long, ["country", "local_month"], STAT_MEASURES, anchor=None)
+
+
 def city_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city text and UTC year: the three measures' statistics, any measure's groups kept."""
     wd = weather_data(spark, data_dir)

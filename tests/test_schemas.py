@@ -67,6 +67,7 @@ EXPECTED = [
     ("statistics", "period_stats_hourly", "struct<country:string,hour:timestamp_ntz,mean_humidity:double,stddev_humidity:double,min_humidity:double,max_humidity:double>"),
     ("statistics", "period_stats_monthly", "struct<city:string,month:date,mean_pressure:double,stddev_pressure:double,min_pressure:double,max_pressure:double>"),
     ("statistics", "preview_rows", "struct<country:string,month:date,mean_humidity:double,stddev_humidity:double,min_humidity:double,max_humidity:double,mean_temperature:double,stddev_temperature:double,min_temperature:double,max_temperature:double,mean_pressure:double,stddev_pressure:double,min_pressure:double,max_pressure:double>"),
+    ("statistics", "country_stats_local_monthly", "struct<country:string,local_month:date,mean_humidity:double,stddev_humidity:double,min_humidity:double,max_humidity:double,mean_temperature:double,stddev_temperature:double,min_temperature:double,max_temperature:double,mean_pressure:double,stddev_pressure:double,min_pressure:double,max_pressure:double>"),
 ]
 
 
