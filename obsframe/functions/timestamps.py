@@ -79,11 +79,13 @@ def year_start(d: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The ``timestamp_ntz`` with minutes and seconds set to zero."""
+    """The ``timestamp_ntz`` with minutes and seconds set to zero.
+
+    Subtracting the minutes and seconds as an interval stays in wall-clock
+    arithmetic (``date_trunc`` would go through the session time zone).
+    """
     c = as_column(ts)
-    return F.make_timestamp_ntz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
-    )
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
 
 
 def period_start(ts: Column | str, unit: str) -> Column:
