@@ -160,14 +160,14 @@ def _daily_counts(valid: DataFrame) -> DataFrame:
 
 def start_daily_condition_hours(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                 trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                allowed_lateness: str | None = None) -> StreamRun:
+                                allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
     """Keep per (UTC date, city) clear and not-clear description counts current."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "weather_description", max_files_per_trigger),
                    "weather_description")
     if allowed_lateness:
         valid = valid.withWatermark("datetime", allowed_lateness)
-    log = ChangeLog(out_dir, ["date", "city"])
+    log = ChangeLog(out_dir, ["date", "city"], snapshot_every=snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
@@ -232,7 +232,7 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
 def start_country_temperature_monthly(spark: SparkSession, source: str, city_attributes_path: str,
                                       out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                                       max_files_per_trigger: int | None = None,
-                                      allowed_lateness: str | None = None) -> StreamRun:
+                                      allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
     """Keep monthly temperature statistics per country current as readings arrive."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
@@ -242,7 +242,7 @@ def start_country_temperature_monthly(spark: SparkSession, source: str, city_att
     stats = rows.groupBy("country", month_start("datetime").alias("month")).agg(
         *stat_columns(F.col("temperature"), "temperature"), F.count("temperature").alias("readings")
     )
-    log = ChangeLog(out_dir, ["country", "month"])
+    log = ChangeLog(out_dir, ["country", "month"], snapshot_every=snapshot_every)
     q = _writer(stats, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"monthly": out_dir}, {"monthly": log})
@@ -250,7 +250,7 @@ def start_country_temperature_monthly(spark: SparkSession, source: str, city_att
 
 def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                  allowed_lateness: str | None = None) -> StreamRun:
+                                  allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
     """Per city and one-hour event-time window: temperature statistics, updated as readings arrive."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
@@ -262,7 +262,7 @@ def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str
         F.max(t).alias("max_temperature"), F.count(F.lit(1)).alias("readings"),
     ).select("city", F.col("w.start").alias("window_start"), "mean_temperature", "min_temperature",
              "max_temperature", "readings")
-    log = ChangeLog(out_dir, ["city", "window_start"])
+    log = ChangeLog(out_dir, ["city", "window_start"], snapshot_every=snapshot_every)
     q = _writer(stats, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"hourly": out_dir}, {"hourly": log})
@@ -271,7 +271,7 @@ def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str
 def start_reading_coverage_daily(spark: SparkSession, sources: dict[str, str], out_dir: str,
                                  checkpoint_dir: str, trigger: dict | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 allowed_lateness: str | None = None) -> StreamRun:
+                                 allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
     """Per city and UTC day: rows received so far from each of the four reading files.
 
     ``sources`` maps each measure (humidity, pressure, temperature,
@@ -294,7 +294,7 @@ def start_reading_coverage_daily(spark: SparkSession, sources: dict[str, str], o
             for table in READING_FILES.values()
         ]
     )
-    log = ChangeLog(out_dir, ["city", "date"])
+    log = ChangeLog(out_dir, ["city", "date"], snapshot_every=snapshot_every)
     q = _writer(counts, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"coverage": out_dir}, {"coverage": log})

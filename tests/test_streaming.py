@@ -86,3 +86,15 @@ def test_clean_readings_restart_neither_loses_nor_repeats(spark, sf_odd, tmp_pat
     total = spark.read.parquet(os.path.join(sf_odd, "temperature_readings.parquet")).count()
     assert clean.count() + bad.count() == total
     assert bad.where(F.col("raw_datetime").isNotNull() & (F.col("raw_datetime") == "2016-01-01 00:00:00")).count() == 0
+
+
+def test_daily_counts_with_a_snapshot_every_batch(spark, sf_odd, tmp_path):
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    _split_shuffled(os.path.join(sf_odd, "description_readings.parquet"), staged, 4, seed=19)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run = jobs.start_daily_condition_hours(spark, str(staged), out, ckpt, max_files_per_trigger=1,
+                                           snapshot_every=1)
+    run.await_all()
+    got = run.logs["daily"].current(spark).select("date", "city", "clear_weather_hours", "not_clear_weather_hours")
+    assert_same_rows(got, (SQL_DIR / "stream_daily_condition_hours.sql").read_text(), sf_odd)
