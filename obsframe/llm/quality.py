@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from obsframe.llm.text import joined, read_documents, slices, utf8, with_texts, word_hashes
+from obsframe.llm.text import joined, read_documents, slices, utf8, word_hashes
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -28,7 +29,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
     "shouting": "10 * n_upper > 4 * n_letters",
     "exclamations": "10 * n_exclamations > 3 * n_words",
@@ -73,7 +74,11 @@ def _repeated_lines(text: str) -> tuple[int, int]:
 
 
 def measurements(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measurements (:data:`MEASURES`) of each whole text; a null text counts as empty."""
+    """The rows of ``docs`` with the measurements (:data:`MEASURES`) of each whole text; a null text counts as empty.
+
+    Columns of ``docs`` that have a measurement's name are replaced.
+    """
+    kept = docs.drop(*MEASURES, "failures")
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
 
@@ -83,7 +88,7 @@ def measurements(docs: DataFrame) -> DataFrame:
             words, _, first = word_hashes(data, offsets)
             gap = (data == 32) | ((data >= 9) & (data <= 13))
             upper = (data >= 65) & (data <= 90)
-            lines = np.array([_repeated_lines(t) for t in part.column("text").to_pylist()], np.int64).reshape(-1, 2)
+            lines = np.array([_repeated_lines(t or "") for t in part.column("text").to_pylist()], np.int64).reshape(-1, 2)
             values = {
                 "n_words": np.diff(first),
                 "word_chars": _per_text(~gap & ((data & 0xC0) != 0x80), offsets),
@@ -96,14 +101,15 @@ def measurements(docs: DataFrame) -> DataFrame:
                 "n_letters": _per_text(upper | ((data >= 97) & (data <= 122)), offsets),
                 "n_exclamations": _per_text(data == 33, offsets),
             }
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id")}
-                                             | {m: pa.array(values[m], pa.int64()) for m in MEASURES})
+            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(values[m], pa.int64()) for m in MEASURES)],
+                                             names=[*part.schema.names, *MEASURES])
 
-    return with_texts(docs).mapInArrow(rows, "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES))
+    schema = StructType([*kept.schema.fields, *(StructField(m, LongType()) for m in MEASURES)])
+    return kept.mapInArrow(rows, schema)
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """Measurements of each document and ``failures``, the bits of the rules it fails.
+    """The rows of ``docs`` with their measurements and ``failures``, the bits of the rules it fails.
 
     Rows keep their number and ``doc_id``, null or repeated ones included.
     """
@@ -119,6 +125,11 @@ def passes(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def passing(docs: DataFrame, policy: str = "web-1") -> DataFrame:
+    """The rows of ``docs`` that ``policy`` accepts, with their columns as they were."""
+    return rule_ledger(docs).where(passes("base-1") & passes(policy)).select(*docs.columns)
+
+
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of ``policy``: documents it fails, and those that only it fails.
 
@@ -141,7 +152,7 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str, policy: str = "web-1") -> DataFrame:
     """Measurements and verdict of every document of the documents table under ``policy``."""
-    ledger = rule_ledger(read_documents(spark, data_dir))
+    ledger = rule_ledger(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base-1")).alias("base_failed"), (passes("base-1") & passes(policy)).alias("kept"), "failures",

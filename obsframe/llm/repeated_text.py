@@ -14,10 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from obsframe.llm import blocks
 from obsframe.llm.text import INVERSE, MULTIPLIER, mixed, powers, read_documents, slices, utf8, with_texts
@@ -190,38 +192,37 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return blocks.per_bucket(found, span, unite, "doc_id long, starts binary, stops binary")
 
 
+@F.pandas_udf(BinaryType())
+def _without(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """The bytes of each text outside its packed spans."""
+    out = []
+    for whole, first, last in zip(text, starts, stops):
+        whole = (whole or "").encode()
+        first, last = np.frombuffer(first or b"", np.int64), np.frombuffer(last or b"", np.int64)
+        out.append(b"".join(whole[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(whole)])))
+    return pd.Series(out, dtype=object)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """What stays of each text once strings that an earlier text has are removed.
+    """The rows of ``docs`` and what stays of each text once strings that an earlier text has are removed.
 
     Texts are UTF-8 bytes, "earlier" means a smaller ``doc_id``, and every
-    string is judged on the texts as given. Returns ``doc_id, kept`` (the
-    remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``. A null text
-    counts as empty. Rows with a null ``doc_id`` stay whole, and rows that
-    share a ``doc_id`` count as one document, each losing what any of them has
-    in common with earlier ones at the same place.
+    string is judged on the texts as given. Adds ``kept_bytes`` and
+    ``n_spans``, the runs removed; other columns of these names are replaced.
+    A null text counts as empty. Rows with a null ``doc_id`` stay whole, and
+    rows that share a ``doc_id`` count as one document, each losing what any
+    of them has in common with earlier ones at the same place.
     """
-    texts = with_texts(docs)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            kept, sizes, removed, spans = [], [], [], []
-            for text, starts, stops in zip(*(part.column(c).to_pylist() for c in ("text", "starts", "stops"))):
-                whole = text.encode()
-                starts, stops = np.frombuffer(starts or b"", np.int64), np.frombuffer(stops or b"", np.int64)
-                rest = b"".join(whole[a:b] for a, b in zip([0, *stops.tolist()], [*starts.tolist(), len(whole)]))
-                kept.append(rest)
-                sizes.append(len(whole))
-                removed.append(len(whole) - len(rest))
-                spans.append(len(starts))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
-
-    return texts.join(repeated_spans(texts), "doc_id", "left").mapInArrow(
-        rows, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    docs = docs.drop("kept_bytes", "n_spans")
+    spans = repeated_spans(with_texts(docs)).withColumnRenamed("doc_id", "spans_of")
+    return docs.join(spans, docs["doc_id"].cast("long") == spans["spans_of"], "left").select(
+        *[docs[c] for c in docs.columns], _without(docs["text"], spans["starts"], spans["stops"]).alias("kept_bytes"),
+        F.coalesce((F.octet_length(spans["starts"]) / 8).cast("long"), F.lit(0)).alias("n_spans"))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removal over the whole documents table, with a digest of what stays."""
-    return without_repeats(read_documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = with_texts(read_documents(spark, data_dir))
+    size, left = F.octet_length("text").cast("long"), F.octet_length("kept_bytes").cast("long")
+    return without_repeats(docs).select("doc_id", size.alias("n_bytes"), (size - left).alias("n_removed"), "n_spans",
+                                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
