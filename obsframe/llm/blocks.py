@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 Columns = dict[str, np.ndarray]
 
 #: Text bytes whose entries share a bucket.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 #: Keys travel as their lowest six bytes; the bucket adds a few bits of its own.
 KEY_BYTES = 6

@@ -33,6 +33,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded units after which a worker starts a new memory; the last one is kept beside it.
 REMEMBERED = 250_000
 
+#: Text encoded together; the more there is, the less each pass over the ranks costs.
+TOGETHER = 4 << 20
+
 #: Marks a text's first unit, which has no space before it.
 FIRST = "\0"
 DOUBLE_SPACE = re.compile(r"\s\s")
@@ -220,7 +223,7 @@ def encoded(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=TOGETHER):
             ids = list(codec.encode(part.column("text").to_pylist()))
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
@@ -252,7 +255,7 @@ def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         decimal = {rank: str(rank) for rank in codec.tokens}
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=TOGETHER):
             counts, ids_sha, bytes_sha = [], [], []
             for ids in codec.encode(part.column("text").to_pylist()):
                 counts.append(len(ids))
