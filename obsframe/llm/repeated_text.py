@@ -65,7 +65,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return none.view(np.uint64), none, none, none
     places = starts + ((least[starts] - starts.astype(np.uint64)) & PLACE_BITS).astype(np.int64)
     first, count = blocks.groups(places)
-    return windows[places[first]], text[starts[first]], starts[first], count + LENGTH - 1
+    # Mixed again, since the smallest hashes alone would crowd the first buckets.
+    return mixed(windows[places[first]]), text[starts[first]], starts[first], count + LENGTH - 1
 
 
 def repeated_triggers(texts: DataFrame, buckets: int) -> DataFrame:
