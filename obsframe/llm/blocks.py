@@ -46,8 +46,11 @@ def schema_of(kinds: dict[str, str]) -> str:
     return "bucket int, " + ", ".join(f"`{name}` binary" for name in kinds)
 
 
-def deal(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One row per bucket with the bytes of its entries in each column; rows of a matrix are entries too."""
+def deal(buckets: np.ndarray, columns: Columns, kinds: dict[str, str] | None = None) -> pa.RecordBatch:
+    """One row per bucket with the bytes of its entries in each column.
+
+    With ``kinds``, the row has all of its columns; those not given are empty.
+    """
     order = np.argsort(buckets.astype(np.uint16) if len(buckets) and buckets.max() < 1 << 16 else buckets, kind="stable")
     buckets = buckets[order]
     starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(buckets) else np.zeros(0, np.int64)
@@ -58,6 +61,9 @@ def deal(buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
             values = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
         values = np.ascontiguousarray(values[order])
         out[name] = pa.array([values[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary())
+    if kinds:
+        none = pa.array([b""] * len(starts), pa.binary())
+        out = {name: out.get(name, none) for name in ("bucket", *kinds)}
     return pa.RecordBatch.from_pydict(out)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,42 +64,60 @@ def promising_sets(docs: DataFrame) -> DataFrame:
     ``keys`` are the shingles that other sets have too and ``spread`` says in
     how many sets each occurs. A set with fewer such shingles than any similar
     set would share is left out.
+
+    On their way shingles name their set by the slice of texts it came from
+    and its place there, which takes two bytes instead of a name's eight. Each
+    slice's list of names travels beside them and meets the answers.
     """
     texts = with_texts(docs)
     buckets = blocks.bucket_count(texts)
-    sent = {"key": "u8", "owner": "i8", "size": "i4"}
+    names = {"slice": "i8", "at": "u2", "name": "i8", "size": "i4"}
+    sent = {"key": "u8", "home": "i8", "place": "u2"} | names
     answered = sent | {"spread": "i4"}
 
+    def bucket_for(slice_id: np.ndarray) -> np.ndarray:
+        return blocks.bucket_of(mixed(slice_id.view(np.uint64)), buckets)
+
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        first = TaskContext.get().partitionId() << 24
+        for slice_id, part in enumerate(slices(batches), first):
             sets = {_name(s): s for s in shingle_sets(part.column("text"), WORDS) if len(s)}
             if sets:
-                sizes = np.array([len(s) for s in sets.values()])
-                keys = np.concatenate(list(sets.values()))
+                sizes, keys = np.array([len(s) for s in sets.values()]), np.concatenate(list(sets.values()))
+                at, home = np.arange(len(sets), dtype=np.uint16), np.full(len(sets), slice_id)
                 yield blocks.deal(blocks.bucket_of(keys, buckets), {
-                    "key": keys, "owner": np.repeat(np.array(list(sets), np.int64), sizes),
-                    "size": np.repeat(sizes, sizes).astype(np.int32)})
+                    "key": keys, "home": np.full(len(keys), slice_id), "place": np.repeat(at, sizes)}, sent)
+                yield blocks.deal(bucket_for(home), {
+                    "slice": home, "at": at, "name": np.array(list(sets), np.int64), "size": sizes.astype(np.int32)}, sent)
 
     def spread(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        found, _, sizes = blocks.recurring(entries)
-        owners = mixed(found["owner"].view(np.uint64))
-        yield blocks.deal(blocks.bucket_of(owners, buckets), found | {"spread": np.repeat(sizes, sizes).astype(np.int32)})
+        entries["owner"] = entries["home"] << 16 | entries["place"]
+        found, _, sizes = blocks.recurring({name: entries[name] for name in ("key", "home", "place", "owner")})
+        found["spread"] = np.repeat(sizes, sizes).astype(np.int32)
+        del found["owner"]
+        # Sorted by set, so that the places compress.
+        order = np.lexsort((found["place"], found["home"]))
+        found = {name: values[order] for name, values in found.items()}
+        yield blocks.deal(bucket_for(found["home"]), found, answered)
+        yield blocks.deal(bucket_for(entries["slice"]), {name: entries[name] for name in names}, answered)
 
     def promising(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(entries["owner"], kind="stable")
-        entries = {name: values[order] for name, values in entries.items()}
-        starts, counts = blocks.groups(entries["owner"])
-        kept = counts >= _least_shared(entries["size"][starts])
+        owner, listed = entries["home"] << 16 | entries["place"], entries["slice"] << 16 | entries["at"]
+        order, by_list = np.argsort(owner, kind="stable"), np.argsort(listed)
+        key, spread = entries["key"][order], entries["spread"][order]
+        starts, counts = blocks.groups(owner[order])
+        at = by_list[np.searchsorted(listed[by_list], owner[order][starts])]
+        kept = counts >= _least_shared(entries["size"][at])
+        starts, counts, at = starts[kept], counts[kept], at[kept]
         yield pa.RecordBatch.from_pydict({
-            "owner": pa.array(entries["owner"][starts[kept]]), "size": pa.array(entries["size"][starts[kept]]),
-            "keys": pa.array([entries["key"][a:a + n].tobytes() for a, n in zip(starts[kept], counts[kept])], pa.binary()),
-            "spread": pa.array([entries["spread"][a:a + n].tobytes() for a, n in zip(starts[kept], counts[kept])],
-                               pa.binary()),
-        })
+            "owner": pa.array(entries["name"][at]), "size": pa.array(entries["size"][at]),
+            "keys": pa.array([key[a:a + n].tobytes() for a, n in zip(starts, counts)], pa.binary()),
+            "spread": pa.array([spread[a:a + n].tobytes() for a, n in zip(starts, counts)], pa.binary())})
 
     asked = texts.mapInArrow(shingles, blocks.schema_of(sent))
     replies = blocks.per_bucket(asked, sent, spread, blocks.schema_of(answered))
-    return blocks.per_bucket(replies, answered, promising, "owner long, size int, keys binary, spread binary")
+    found = blocks.per_bucket(replies, answered, promising, "owner long, size int, keys binary, spread binary")
+    return found.dropDuplicates(["owner"])
 
 
 def _ordered(row: dict) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_TEXTS = 1 << 20, 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -33,13 +33,14 @@ def with_texts(docs: DataFrame) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``max_bytes`` of ``column`` at most."""
+    """Cut batches into pieces of about ``max_bytes`` of ``column`` and 65,536 texts at most."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(stop, start + SLICE_TEXTS)
             yield batch.slice(start, stop - start)
             start = stop
 
