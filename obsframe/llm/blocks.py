@@ -21,8 +21,8 @@ Columns = dict[str, np.ndarray]
 #: Text bytes whose entries share a bucket.
 BUCKET_BYTES = 4 << 20
 
-#: Keys travel as their lowest six bytes; the bucket adds a few bits of its own.
-KEY_BYTES = 6
+#: Keys travel as their lowest five bytes; the bucket adds the bits that chose it.
+KEY_BYTES = 5
 
 
 def bucket_count(texts: DataFrame) -> int:

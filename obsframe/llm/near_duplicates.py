@@ -209,16 +209,16 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     and every pair of parts is searched, so no task holds more than that.
     """
     gathered = components(materialize(prefix_members(sets), "prefixes"))
-    parts = F.ceil(F.col("members") * 2 / F.lit(SEARCH_SETS))
     counted = gathered.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    own = F.pmod(F.xxhash64("owner"), F.col("parts"))
-    split = (
-        sets.join(gathered.withColumnRenamed("node", "owner"), "owner").join(counted, "component")
-        .withColumn("parts", F.when(F.col("members") <= SEARCH_SETS, F.lit(1)).otherwise(parts).cast("long"))
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-                "owner", "size", "keys", "spread")
+    parts = F.when(F.col("members") <= SEARCH_SETS, 1).otherwise(F.ceil(F.col("members") * 2 / F.lit(SEARCH_SETS)))
+    places = (
+        gathered.withColumnRenamed("node", "owner").join(counted, "component").withColumn("parts", parts.cast("long"))
+        .withColumn("own", F.pmod(F.xxhash64("owner"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select("owner", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     )
+    # The sets are by far the larger side, so they are shuffled to the places once, whatever the size.
+    split = sets.join(places.hint("merge"), "owner")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = None, []

@@ -70,7 +70,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def repeated_triggers(texts: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, triggers``: each text's triggers that other texts have too."""
+    """``triggers_of, shared_triggers``: each text's triggers that other texts have too."""
     kinds = {"key": "u8", "owner": "i8"}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +89,12 @@ def repeated_triggers(texts: DataFrame, buckets: int) -> DataFrame:
         owner, keys = entries["owner"][order], entries["key"][order]
         starts, sizes = blocks.groups(owner)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.array(owner[starts], pa.int64()),
-            "triggers": pa.array([keys[a:a + n].tobytes() for a, n in zip(starts, sizes)], pa.binary())})
+            "triggers_of": pa.array(owner[starts], pa.int64()),
+            "shared_triggers": pa.array([keys[a:a + n].tobytes() for a, n in zip(starts, sizes)], pa.binary())})
 
     asked = texts.where("doc_id IS NOT NULL").mapInArrow(ask, blocks.schema_of(kinds))
     return blocks.per_bucket(blocks.per_bucket(asked, kinds, answer, blocks.schema_of(kinds)), kinds, gather,
-                             "doc_id long, triggers binary")
+                             "triggers_of long, shared_triggers binary")
 
 
 def _first_owner(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray):
@@ -125,11 +125,12 @@ def _first_owner(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner:
     return (np.cumsum(counts) - counts)[phrase], owners
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``doc_id, starts, stops``: bytes covered by strings that a text of smaller ``doc_id`` has too.
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``spans_of, starts, stops``: per ``doc_id``, the bytes covered by strings that a text of smaller ``doc_id`` has too.
 
     Spans are apart and in order, as packed 64-bit numbers.
     """
+    texts = with_texts(docs)
     buckets = blocks.bucket_count(texts)
     phrase = {"owner": "i8", "start": "i4", "size": "i4"}
     span = {"owner": "i8", "start": "i4", "stop": "i4"}
@@ -141,7 +142,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             mask = np.uint64((1 << 8 * blocks.KEY_BYTES) - 1)
             shared = np.zeros(len(triggers), bool)
             cuts = np.searchsorted(text, np.arange(len(offsets)))
-            for at, known in enumerate(part.column("triggers").to_pylist()):
+            for at, known in enumerate(part.column("shared_triggers").to_pylist()):
                 own = slice(cuts[at], cuts[at + 1])
                 shared[own] = np.isin(triggers[own] & mask, np.frombuffer(known or b"", np.uint64))
             triggers, text, starts, sizes = triggers[shared], text[shared], starts[shared], sizes[shared]
@@ -175,22 +176,23 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         order = np.lexsort((entries["start"], entries["owner"]))
         owner, start, stop = (entries[name][order].astype(np.int64) for name in ("owner", "start", "stop"))
         first, count = blocks.groups(owner)
-        rows: dict[str, list] = {"doc_id": [], "starts": [], "stops": []}
+        rows: dict[str, list] = {"spans_of": [], "starts": [], "stops": []}
         for a, n in zip(first.tolist(), count.tolist()):
             reach = np.maximum.accumulate(stop[a:a + n])
             apart = np.flatnonzero(np.r_[True, start[a + 1:a + n] > reach[:-1]])
-            rows["doc_id"].append(int(owner[a]))
+            rows["spans_of"].append(int(owner[a]))
             rows["starts"].append(start[a:a + n][apart].tobytes())
             rows["stops"].append(reach[np.r_[apart[1:] - 1, n - 1].astype(np.int64)].tobytes())
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(rows["doc_id"], pa.int64()),
+        yield pa.RecordBatch.from_pydict({"spans_of": pa.array(rows["spans_of"], pa.int64()),
                                           "starts": pa.array(rows["starts"], pa.binary()),
                                           "stops": pa.array(rows["stops"], pa.binary())})
 
-    # A left join, like the one that applies the spans, so that Spark shuffles the texts once for both.
-    parsed = (texts.join(repeated_triggers(texts, buckets), "doc_id", "left")
+    # Whole rows in a left join, like the one that applies the spans, so that Spark shuffles them once for both.
+    triggers = repeated_triggers(texts, buckets).hint("merge")
+    parsed = (docs.join(triggers, docs["doc_id"] == triggers["triggers_of"], "left")
               .mapInArrow(pack, blocks.schema_of(phrase | {"letters": "u1"})))
     found = blocks.per_bucket(parsed, phrase | {"letters": "u1"}, compare, blocks.schema_of(span))
-    return blocks.per_bucket(found, span, unite, "doc_id long, starts binary, stops binary")
+    return blocks.per_bucket(found, span, unite, "spans_of long, starts binary, stops binary")
 
 
 @F.pandas_udf(BinaryType())
@@ -214,9 +216,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows that share a ``doc_id`` count as one document, each losing what any
     of them has in common with earlier ones at the same place.
     """
-    docs = docs.drop("kept_bytes", "n_spans")
-    spans = repeated_spans(with_texts(docs)).withColumnRenamed("doc_id", "spans_of")
-    return docs.join(spans, docs["doc_id"].cast("long") == spans["spans_of"], "left").select(
+    docs = docs.drop("kept_bytes", "n_spans", "shared_triggers")
+    spans = repeated_spans(docs).hint("merge")
+    return docs.join(spans, docs["doc_id"] == spans["spans_of"], "left").select(
         *[docs[c] for c in docs.columns], _without(docs["text"], spans["starts"], spans["stops"]).alias("kept_bytes"),
         F.coalesce((F.octet_length(spans["starts"]) / 8).cast("long"), F.lit(0)).alias("n_spans"))
 

@@ -25,6 +25,8 @@ from obsframe.llm.text import lower_ascii, read_documents, slices, utf8, with_te
 
 #: Labelled texts used as examples, at most, and terms that their vectors have.
 EXAMPLES, TERMS = 12_000, 512
+#: Chi-squared below which a term may differ by chance, given how many terms are compared.
+LEAST_CHI = 30
 NEIGHBOURS, BLOCK = 15, 64
 THRESHOLD = 0.7
 
@@ -74,7 +76,7 @@ def choose_terms(examples: DataFrame, terms: int = TERMS) -> np.ndarray:
     chi = (t * other - o * toxic) ** 2 * n / (F.lit(toxic * other) * (t + o) * (n - t - o + 1))
     best = (examples.select("text", "toxic").mapInArrow(rows, "term long, toxic long, other long")
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-            .where((t >= 3) & (t * other > o * toxic * 3)).withColumn("chi", chi).where("chi > 10")
+            .where((t >= 3) & (t * other > o * toxic * 3)).withColumn("chi", chi).where(F.col("chi") > LEAST_CHI)
             .orderBy(F.desc("chi"), "term").limit(terms).toPandas())
     idf = np.log1p((toxic + other) / (best["toxic"] + best["other"]).to_numpy(np.float64))
     order = np.argsort(best["term"].to_numpy(np.int64).view(np.uint64))
