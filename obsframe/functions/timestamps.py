@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.columns import as_column
 
 # Layout of a reading time: four-digit year, then two digits for every other field.
-READING_TIME_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
+READING_TIME_PATTERN = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 #: Units accepted by :func:`period_start`.
 PERIOD_UNITS = ("hour", "day", "month", "year")

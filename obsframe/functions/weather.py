@@ -23,72 +23,6 @@ SEASONS = {"spring": SPRING_MONTHS, "hot": HOT_MONTHS, "cold": COLD_MONTHS}
 # The one description that means a clear sky.
 CLEAR_SKY = "sky is clear"
 
-# Condition categories and their exact description texts, as delivered in the
-# condition_categories table (used when a job has no vocabulary table at hand).
-CONDITION_TAXONOMY = {
-    "clear_weather": ("sky is clear",),
-    "cloudy_weather": ("broken clouds", "few clouds", "overcast clouds", "scattered clouds"),
-    "drizzle_weather": (
-        "drizzle",
-        "heavy intensity drizzle",
-        "light intensity drizzle",
-        "light intensity drizzle rain",
-        "shower drizzle",
-    ),
-    "rainy_weather": (
-        "freezing rain",
-        "heavy intensity rain",
-        "heavy intensity shower rain",
-        "light intensity shower rain",
-        "light rain",
-        "moderate rain",
-        "proximity moderate rain",
-        "proximity shower rain",
-        "ragged shower rain",
-        "shower rain",
-        "very heavy rain",
-    ),
-    "wintry_weather": (
-        "heavy shower snow",
-        "heavy snow",
-        "light rain and snow",
-        "light shower sleet",
-        "light shower snow",
-        "light snow",
-        "rain and snow",
-        "shower snow",
-        "sleet",
-        "snow",
-    ),
-    "thunderstorm_weather": (
-        "heavy thunderstorm",
-        "proximity thunderstorm",
-        "proximity thunderstorm with drizzle",
-        "proximity thunderstorm with rain",
-        "ragged thunderstorm",
-        "thunderstorm",
-        "thunderstorm with drizzle",
-        "thunderstorm with heavy drizzle",
-        "thunderstorm with heavy rain",
-        "thunderstorm with light drizzle",
-        "thunderstorm with light rain",
-        "thunderstorm with rain",
-    ),
-    "hazards": (
-        "dust",
-        "fog",
-        "haze",
-        "mist",
-        "proximity sand/dust whirls",
-        "sand",
-        "sand/dust whirls",
-        "smoke",
-        "squalls",
-        "tornado",
-        "volcanic ash",
-    ),
-}
-
 
 def season_months(season: str | tuple[int, ...] | list[int]) -> tuple[int, ...]:
     """Resolve a season name or an explicit list of month numbers."""

@@ -37,11 +37,6 @@ def clean_observations(df: DataFrame, measures: Iterable[str] = (), ts_col: str
     return out
 
 
-def null_out_nan(df: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Turn NaN into null in each listed numeric column."""
-    return df.withColumns({m: nan_to_null(m) for m in measures})
-
-
 def rejected_rows(df: DataFrame, ts_col: str = "datetime") -> DataFrame:
     """Rows whose time text is null or not a real ``yyyy-MM-dd HH:mm:ss`` time.
 

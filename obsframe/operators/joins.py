@@ -1,9 +1,8 @@
-"""Joins: checked-size broadcast lookups, mapped equi-joins and side-by-side combination.
+"""Joins: lookups in dimensions and side-by-side combination.
 
-Facts (readings) are large and skewed by city; dimensions (cities, zones,
-the condition vocabulary) are small. Lookups therefore broadcast the
-dimension, but only after proving its size with a row count; a dimension
-past the bound is joined by an ordinary shuffle join instead.
+Facts (readings) are large and skewed by city; dimensions (cities, zones, the
+condition vocabulary) are usually small. Spark broadcasts a dimension while it
+is below the session's size limit and shuffles beyond that.
 """
 
 from __future__ import annotations
@@ -13,37 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that lookups broadcast to every task.
-MAX_BROADCAST_ROWS = 500_000
-
-JOIN_TYPES = {
-    "inner", "left", "left_outer", "right", "right_outer", "full", "outer", "full_outer",
-    "left_semi", "semi", "left_anti", "anti",
-}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Meant for tables read straight from files, whose row count Spark takes
-    from Parquet footers without reading the data.
-    """
-    return df.count() <= max_rows
-
-
-def lookup_side(dim: DataFrame, size_source: DataFrame | None = None,
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when its size is proven to be within ``max_rows``.
-
-    ``size_source`` is a table with at least as many rows as ``dim`` (for
-    instance the raw table ``dim`` was deduplicated from); counting it bounds
-    ``dim`` without running the deduplication twice.
-    """
-    if fits_broadcast(size_source if size_source is not None else dim, max_rows):
-        return F.broadcast(dim)
-    return dim
-
-
 def city_dimension(city_attributes: DataFrame) -> DataFrame:
     """One row per city: ``city, country, latitude, longitude``.
 
@@ -66,8 +34,7 @@ def enrich_country(facts: DataFrame, cities: DataFrame, city_col: str = "city",
                    country_col: str = "country") -> DataFrame:
     """Left lookup of each fact's country by exact city text.
 
-    ``cities`` is a deduplicated dimension (see :func:`city_dimension`),
-    optionally already marked for broadcast by :func:`lookup_side`. A city
+    ``cities`` is a deduplicated dimension (see :func:`city_dimension`). A city
     missing from the dimension keeps its rows, with a null country.
     """
     dim = cities.select(F.col("city").alias("__dim_city"), F.col("country").alias(country_col))
@@ -75,32 +42,6 @@ def enrich_country(facts: DataFrame, cities: DataFrame, city_col: str = "city",
     return joined.drop("__dim_city")
 
 
-def join_mapped(left: DataFrame, right: DataFrame, keys: dict[str, str],
-                columns: dict[str, dict[str, str | None]], how: str = "left") -> DataFrame:
-    """Equi-join on ``{left_key: right_key}`` pairs, ANDed, keeping listed columns.
-
-    ``columns`` is ``{"left": {name: alias or None}, "right": {...}}``; output
-    has the left columns first. Null keys never match and duplicate keys
-    multiply rows, as in any equi-join. Semi and anti joins accept no right
-    columns.
-    """
-    if not keys:
-        raise ValueError("join_mapped needs at least one key pair")
-    how_norm = how.lower()
-    if how_norm not in JOIN_TYPES:
-        raise ValueError(f"unknown join type {how!r}")
-    lcols = columns.get("left", {}) or {}
-    rcols = columns.get("right", {}) or {}
-    if how_norm in {"left_semi", "semi", "left_anti", "anti"} and rcols:
-        raise ValueError("semi and anti joins return left columns only")
-    l = left.alias("__l")
-    r = right.alias("__r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"__l.{lk}") == F.col(f"__r.{rk}") for lk, rk in keys.items()])
-    out = [F.col(f"__l.{c}").alias(a or c) for c, a in lcols.items()]
-    out += [F.col(f"__r.{c}").alias(a or c) for c, a in rcols.items()]
-    return l.join(r, cond, how_norm).select(*out)
-
-
 def combine_side_by_side(frames: list[DataFrame], keys: list[str], how: str = "left") -> DataFrame:
     """Put results that share ``keys`` side by side.
 

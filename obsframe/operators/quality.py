@@ -61,7 +61,7 @@ def cities_without_readings(cities: DataFrame, reading_cities: DataFrame) -> Dat
 
 def reporting_cities(cities: DataFrame, valid_rows: DataFrame) -> DataFrame:
     """Dimension cities with at least one row in ``valid_rows``, each once."""
-    seen = valid_rows.select(F.col("city").alias("__seen_city"))
+    seen = valid_rows.select(F.col("city").alias("__seen_city")).distinct()
     return cities.join(seen, cities["city"] == seen["__seen_city"], "left_semi").select(
         "city", "country", "latitude", "longitude"
     )

@@ -46,7 +46,7 @@ def monthly_clear_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def clear_spring_months(spark: SparkSession, data_dir: str, min_days: int = 16) -> DataFrame:
     """Spring city-months with more than 15 clear days (at least ``min_days``).
 
-    Logs a preview of the first 10 rows, as the original clear-spring task does.
+    Logs a preview of the first 10 rows.
     """
     wd = weather_data(spark, data_dir)
     result = cond.clear_months(_descriptions(wd), SPRING_MONTHS, min_days)

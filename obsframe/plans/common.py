@@ -1,10 +1,9 @@
-"""Shared inputs for the weather jobs: typed readings and size-checked lookups.
+"""Shared inputs for the weather jobs: typed readings and lookups.
 
 :class:`WeatherData` reads each table of a data folder once per job and
 hands out the forms the jobs need: valid readings with a parsed UTC time and
 NaN turned into null, the deduplicated city dimension, city zones and the
-condition vocabulary. Lookup tables are marked for broadcast only after a
-row count proves they fit; otherwise Spark joins them by shuffle.
+condition vocabulary.
 """
 
 from __future__ import annotations
@@ -12,19 +11,20 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsframe.operators.cleaning import clean_observations
-from obsframe.operators.joins import city_dimension, enrich_country, lookup_side
+from obsframe.operators.joins import city_dimension, enrich_country
 from obsframe.operators.temporal import attach_zone, to_local_time
+from obsframe.sources.scratch import materialize
 from obsframe.sources.tables import (
     CITY_ATTRIBUTES_SCHEMA,
     CITY_ZONES_SCHEMA,
     CONDITION_CATEGORIES_SCHEMA,
     NUMERIC_MEASURES,
     READING_FILES,
+    read_table,
     reading_schema,
     table_path,
 )
@@ -56,7 +56,7 @@ class WeatherData:
 
     def raw(self, measure: str) -> DataFrame:
         """A reading file as stored: ``datetime`` text, ``city``, raw value."""
-        return self.spark.read.schema(reading_schema(measure)).parquet(self.table_file(READING_FILES[measure]))
+        return read_table(self.spark, self.table_file(READING_FILES[measure]), reading_schema(measure))
 
     def valid(self, measure: str) -> DataFrame:
         """Rows with a real reading time: ``datetime`` (timestamp_ntz), ``city``, value.
@@ -86,24 +86,24 @@ class WeatherData:
 
     @cached_property
     def city_attributes(self) -> DataFrame:
-        return self.spark.read.schema(CITY_ATTRIBUTES_SCHEMA).parquet(self.table_file("city_attributes"))
+        return read_table(self.spark, self.table_file("city_attributes"), CITY_ATTRIBUTES_SCHEMA)
 
     @cached_property
     def cities(self) -> DataFrame:
-        """Deduplicated city dimension, broadcast when its size is proven small."""
-        return lookup_side(city_dimension(self.city_attributes), size_source=self.city_attributes)
+        """Deduplicated city dimension."""
+        return city_dimension(self.city_attributes)
 
     @cached_property
     def zones(self) -> DataFrame:
-        """``city, timezone``, broadcast when its size is proven small."""
-        z = self.spark.read.schema(CITY_ZONES_SCHEMA).parquet(self.table_file("city_zones"))
-        return lookup_side(z)
+        """``city, timezone``."""
+        z = read_table(self.spark, self.table_file("city_zones"), CITY_ZONES_SCHEMA)
+        return z
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        """``description, category``, broadcast when its size is proven small."""
-        v = self.spark.read.schema(CONDITION_CATEGORIES_SCHEMA).parquet(self.table_file("condition_categories"))
-        return lookup_side(v)
+        """``description, category``."""
+        v = read_table(self.spark, self.table_file("condition_categories"), CONDITION_CATEGORIES_SCHEMA)
+        return v
 
     # Derived forms ------------------------------------------------------------
 
@@ -139,13 +139,12 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def log_preview(df: DataFrame, order_by: list, n: int = 10, title: str = "") -> DataFrame:
-    """Log the first ``n`` rows in a fixed order and return ``df`` ready for reuse.
+    """Write ``df`` once, log its first ``n`` rows in a fixed order, and return what was written.
 
-    The result is persisted first, so the preview and the caller's own action
-    compute it once. Only small, aggregated results should be previewed this
-    way.
+    The caller's own action then reads the result instead of computing it
+    again. Nothing is cached, so a later call sees what the inputs hold then.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(df, "preview")
     rows = kept.orderBy(*order_by).take(n)
     header = " | ".join(kept.columns)
     lines = [" | ".join("" if v is None else str(v) for v in r) for r in rows]

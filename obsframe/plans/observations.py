@@ -16,7 +16,6 @@ from obsframe.operators import conditions as cond
 from obsframe.operators import temporal
 from obsframe.operators.cleaning import clean_observations as clean_rows
 from obsframe.operators.cleaning import rejected_rows
-from obsframe.operators.joins import join_mapped
 from obsframe.operators.shape import normalize_names as normalize_columns
 from obsframe.plans.common import union_all, weather_data
 from obsframe.sources.scratch import fresh_work_dir
@@ -50,7 +49,8 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str, quarantine_dir:
     wd = weather_data(spark, data_dir)
     target = quarantine_dir or fresh_work_dir(spark, "quarantine")
     rejected_readings(wd).write.mode("errorifexists").partitionBy("source").parquet(target)
-    return spark.read.parquet(target).select("source", "raw_datetime", "city")
+    return spark.read.schema("raw_datetime string, city string, source string").parquet(target).select(
+        "source", "raw_datetime", "city")
 
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,16 +161,9 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pressure readings of known cities with the city's coordinates.
 
-    An inner mapped join: readings whose city text matches no dimension row
-    are left out, and the city column is renamed ``station`` on the way out.
+    Readings whose city text matches no dimension row are left out.
     Columns: ``datetime, station, pressure, latitude, longitude``.
     """
     wd = weather_data(spark, data_dir)
-    return join_mapped(
-        wd.valid("pressure"),
-        wd.cities,
-        {"city": "city"},
-        {"left": {"datetime": None, "city": "station", "pressure": None},
-         "right": {"latitude": None, "longitude": None}},
-        how="inner",
-    )
+    return wd.valid("pressure").join(wd.cities, "city").select(
+        "datetime", F.col("city").alias("station"), "pressure", "latitude", "longitude")

@@ -59,6 +59,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
         spark.read.schema(full)
         .option("header", True)
         .option("enforceSchema", False)
+        # Without pruning, the header is checked however few columns a caller reads.
+        .option("columnPruning", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt_col)
         .option("nullValue", CSV_NULL_TEXT)

@@ -8,6 +8,7 @@ it then gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job on a cluster")
     root = tempfile.mkdtemp(prefix="obsframe-checkpoints-")
     sc.setCheckpointDir(root)
@@ -45,4 +46,4 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -70,18 +70,10 @@ def read_raw_readings(spark: SparkSession, data_dir: str, measure: str) -> DataF
     )
 
 
-def read_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city dimension as delivered (capitalised headers, repeated rows possible)."""
-    return spark.read.schema(CITY_ATTRIBUTES_SCHEMA).parquet(table_path(data_dir, "city_attributes"))
-
-
-def read_city_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One IANA zone per city (possibly null)."""
-    return spark.read.schema(CITY_ZONES_SCHEMA).parquet(table_path(data_dir, "city_zones"))
-
-
-def read_condition_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition vocabulary: exact description text and its category."""
-    return spark.read.schema(CONDITION_CATEGORIES_SCHEMA).parquet(
-        table_path(data_dir, "condition_categories")
-    )
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table with its declared schema; a column that the files lack is an error."""
+    stored = spark.read.parquet(path).columns
+    missing = [name for name in schema.names if name not in stored]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; it has {', '.join(stored)}")
+    return spark.read.schema(schema).parquet(path)

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
@@ -35,10 +36,11 @@ _SNAPSHOT_DIR = re.compile(r"/upto=(\d+)/")
 class ChangeLog:
     """Versions of keyed rows, one folder per micro-batch, under ``path``."""
 
-    def __init__(self, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType | str, partition_by: Sequence[str] = (),
                  snapshot_every: int | None = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.snapshot_every = snapshot_every
 
@@ -71,20 +73,30 @@ class ChangeLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.snapshots_path}/upto={int(batch_id)}")
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+    def _finished_snapshots(self, spark: SparkSession) -> list[int]:
+        """Batches whose snapshot was written to its end, which Spark marks with a ``_SUCCESS`` file."""
+        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{self.snapshots_path}/upto=*/_SUCCESS")
+        found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+        return [int(_SNAPSHOT_DIR.search(status.getPath().toString()).group(1)) for status in found or []]
+
+    def _changes(self, spark: SparkSession) -> DataFrame:
+        """All recorded changes; none before the first batch."""
+        full = StructType([*self.schema.fields, StructField(PRESENT_COL, BooleanType()), StructField(BATCH_COL, IntegerType())])
         try:
-            files = spark.read.parquet(self.snapshots_path).inputFiles()
-        except AnalysisException:
-            return None
-        ids = [int(m.group(1)) for f in files for m in [_SNAPSHOT_DIR.search(f)] if m]
-        return max(ids) if ids else None
+            return spark.read.schema(full).parquet(self.changes_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], full)
 
     def _versions(self, spark: SparkSession, upto: int | None = None, where: Column | None = None) -> DataFrame:
-        """Snapshot rows (as of its batch) plus the change rows after it, each with ``batch``."""
-        base = self._latest_snapshot(spark)
-        if upto is not None and base is not None and base > upto:
-            base = None
-        changes = spark.read.parquet(self.changes_path)
+        """Snapshot rows (as of its batch) plus the change rows after it, each with ``batch``.
+
+        With ``upto``, only an older batch's snapshot counts, so that a batch
+        that runs again never builds on its own first attempt.
+        """
+        base = max((b for b in self._finished_snapshots(spark) if upto is None or b < upto), default=None)
+        changes = self._changes(spark)
         if base is not None:
             changes = changes.where(F.col(BATCH_COL) > F.lit(base))
         if upto is not None:
@@ -109,7 +121,7 @@ class ChangeLog:
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every recorded change, with its ``batch`` number."""
-        return spark.read.parquet(self.changes_path)
+        return self._changes(spark)
 
     def current(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The latest version of each key still present, without bookkeeping columns.

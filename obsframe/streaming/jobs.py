@@ -1,11 +1,9 @@
 """Structured Streaming versions of the incremental reports.
 
 Readings arrive as new Parquet files in a folder, in any order and any
-batches. No job uses a watermark by default, because a watermark would drop
-rows that arrive later than it allows; state therefore grows with the number
-of keys (cities times days or months), never with the number of readings.
-A job accepts ``allowed_lateness`` where bounding state is worth dropping
-very late rows.
+batches. No job uses a watermark, because a watermark would drop rows that
+arrive later than it allows; state therefore grows with the number of keys
+(cities times days or months), never with the number of readings.
 
 Every job checkpoints to its own folder, so a restart after a stop resumes
 from the last committed batch: stateless jobs write through Spark's
@@ -35,7 +33,7 @@ from obsframe.functions.timestamps import (
     utc_date,
 )
 from obsframe.functions.weather import SPRING_MONTHS, is_clear, is_not_clear
-from obsframe.operators.joins import city_dimension, enrich_country, lookup_side
+from obsframe.operators.joins import city_dimension, enrich_country
 from obsframe.operators.stats import stat_columns
 from obsframe.sources.scratch import fresh_work_dir
 from obsframe.sources.tables import (
@@ -72,20 +70,17 @@ class StreamRun:
 
 def reading_stream(spark: SparkSession, source: str, measure: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw reading rows from Parquet files arriving in a folder.
+    """Stream of raw reading rows from a Parquet table that grows by new files.
 
-    ``source`` is the folder, or ``folder/name-pattern`` to take only the
-    files whose names match the pattern (for example a folder that holds
-    several tables side by side).
+    ``source`` is a folder of part files, a single file, or a pattern of such
+    paths.
     """
     reader = spark.readStream.schema(reading_schema(measure))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or any(ch in pattern for ch in "*?["):
-        reader = reader.option("pathGlobFilter", pattern)
-        return reader.parquet(folder)
-    return reader.parquet(source)
+    # A stream takes a single file only from a pattern, so the path's last letter becomes one.
+    path = source.rstrip("/")
+    return reader.parquet(path if any(ch in path for ch in "*?[") else f"{path[:-1]}[{path[-1]}]")
 
 
 def _valid(raw: DataFrame, measure: str) -> DataFrame:
@@ -101,7 +96,7 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict) -> DataStreamWriter:
 
 def _cities(spark: SparkSession, city_attributes_path: str) -> DataFrame:
     attrs = spark.read.schema(CITY_ATTRIBUTES_SCHEMA).parquet(city_attributes_path)
-    return lookup_side(city_dimension(attrs), size_source=attrs)
+    return city_dimension(attrs)
 
 
 # Stateless jobs ---------------------------------------------------------------
@@ -135,8 +130,7 @@ def start_enrich_country(spark: SparkSession, source: str, city_attributes_path:
                          max_files_per_trigger: int | None = None) -> StreamRun:
     """Attach each arriving humidity reading's country from the static city dimension.
 
-    A stream-static join against the deduplicated dimension, broadcast after
-    its size is checked; output appended through the file sink.
+    A stream-static join against the deduplicated dimension; output appended through the file sink.
     """
     trigger = trigger or {"availableNow": True}
     raw = reading_stream(spark, source, "humidity", max_files_per_trigger)
@@ -160,26 +154,25 @@ def _daily_counts(valid: DataFrame) -> DataFrame:
 
 def start_daily_condition_hours(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                 trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
+                                snapshot_every: int | None = 50) -> StreamRun:
     """Keep per (UTC date, city) clear and not-clear description counts current."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "weather_description", max_files_per_trigger),
                    "weather_description")
-    if allowed_lateness:
-        valid = valid.withWatermark("datetime", allowed_lateness)
-    log = ChangeLog(out_dir, ["date", "city"], snapshot_every=snapshot_every)
+    counts = _daily_counts(valid)
+    log = ChangeLog(out_dir, ["date", "city"], counts.schema, snapshot_every=snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
 
-    q = _writer(_daily_counts(valid), checkpoint_dir, trigger).outputMode("update").foreachBatch(sink).start()
+    q = _writer(counts, checkpoint_dir, trigger).outputMode("update").foreachBatch(sink).start()
     return StreamRun([q], {"daily": out_dir}, {"daily": log})
 
 
 def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                              trigger: dict | None = None, max_files_per_trigger: int | None = None,
                              months: tuple[int, ...] | None = None, min_days: int | None = None,
-                             allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
+                             snapshot_every: int | None = 50) -> StreamRun:
     """Keep per (UTC month, city) clear-day counts current as description readings arrive.
 
     Readings are first counted per (date, city) by Spark's stateful
@@ -200,11 +193,11 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
                    "weather_description")
     if months:
         valid = valid.where(F.month("datetime").isin(*months))
-    if allowed_lateness:
-        valid = valid.withWatermark("datetime", allowed_lateness)
-    daily_log = ChangeLog(f"{out_dir}/daily", ["date", "city"], partition_by=["month_id"],
+    daily_log = ChangeLog(f"{out_dir}/daily", ["date", "city"], "date date, city string, clear_weather_hours long, "
+                          "not_clear_weather_hours long, month_id date", partition_by=["month_id"],
                           snapshot_every=snapshot_every)
-    monthly_log = ChangeLog(f"{out_dir}/monthly", ["month_id", "city"], snapshot_every=snapshot_every)
+    monthly_log = ChangeLog(f"{out_dir}/monthly", ["month_id", "city"], "month_id date, city string, clear_days long",
+                            snapshot_every=snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("month_id", month_start("date")).persist()
@@ -232,17 +225,15 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
 def start_country_temperature_monthly(spark: SparkSession, source: str, city_attributes_path: str,
                                       out_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                                       max_files_per_trigger: int | None = None,
-                                      allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
+                                      snapshot_every: int | None = 50) -> StreamRun:
     """Keep monthly temperature statistics per country current as readings arrive."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
-    if allowed_lateness:
-        valid = valid.withWatermark("datetime", allowed_lateness)
     rows = enrich_country(valid, _cities(spark, city_attributes_path))
     stats = rows.groupBy("country", month_start("datetime").alias("month")).agg(
         *stat_columns(F.col("temperature"), "temperature"), F.count("temperature").alias("readings")
     )
-    log = ChangeLog(out_dir, ["country", "month"], snapshot_every=snapshot_every)
+    log = ChangeLog(out_dir, ["country", "month"], stats.schema, snapshot_every=snapshot_every)
     q = _writer(stats, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"monthly": out_dir}, {"monthly": log})
@@ -250,19 +241,17 @@ def start_country_temperature_monthly(spark: SparkSession, source: str, city_att
 
 def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                                  allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
+                                  snapshot_every: int | None = 50) -> StreamRun:
     """Per city and one-hour event-time window: temperature statistics, updated as readings arrive."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
-    if allowed_lateness:
-        valid = valid.withWatermark("datetime", allowed_lateness)
     t = F.col("temperature")
     stats = valid.groupBy("city", F.window("datetime", "1 hour").alias("w")).agg(
         F.avg(t).alias("mean_temperature"), F.min(t).alias("min_temperature"),
         F.max(t).alias("max_temperature"), F.count(F.lit(1)).alias("readings"),
     ).select("city", F.col("w.start").alias("window_start"), "mean_temperature", "min_temperature",
              "max_temperature", "readings")
-    log = ChangeLog(out_dir, ["city", "window_start"], snapshot_every=snapshot_every)
+    log = ChangeLog(out_dir, ["city", "window_start"], stats.schema, snapshot_every=snapshot_every)
     q = _writer(stats, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"hourly": out_dir}, {"hourly": log})
@@ -271,7 +260,7 @@ def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str
 def start_reading_coverage_daily(spark: SparkSession, sources: dict[str, str], out_dir: str,
                                  checkpoint_dir: str, trigger: dict | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 allowed_lateness: str | None = None, snapshot_every: int | None = 50) -> StreamRun:
+                                 snapshot_every: int | None = 50) -> StreamRun:
     """Per city and UTC day: rows received so far from each of the four reading files.
 
     ``sources`` maps each measure (humidity, pressure, temperature,
@@ -286,15 +275,13 @@ def start_reading_coverage_daily(spark: SparkSession, sources: dict[str, str], o
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    if allowed_lateness:
-        rows = rows.withWatermark("datetime", allowed_lateness)
     counts = rows.groupBy("city", utc_date("datetime").alias("date")).agg(
         *[
             F.count_if(F.col("source") == F.lit(table)).alias(f"{table.removesuffix('_readings')}_rows")
             for table in READING_FILES.values()
         ]
     )
-    log = ChangeLog(out_dir, ["city", "date"], snapshot_every=snapshot_every)
+    log = ChangeLog(out_dir, ["city", "date"], counts.schema, snapshot_every=snapshot_every)
     q = _writer(counts, checkpoint_dir, trigger).outputMode("update") \
         .foreachBatch(lambda b, i: log.write(b, i)).start()
     return StreamRun([q], {"coverage": out_dir}, {"coverage": log})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.timestamps import parse_reading_time, period_start
 from obsframe.operators import conditions as cond
 from obsframe.operators.cleaning import clean_observations, rejected_rows
-from obsframe.operators.joins import combine_side_by_side, join_mapped
+from obsframe.operators.joins import combine_side_by_side
 from obsframe.operators.ranking import rank_comparison, rank_within, top_k_per_group
 from obsframe.operators.shape import normalize_names, unpivot_wide
 from obsframe.operators.stats import period_stats
@@ -180,19 +180,6 @@ def test_longest_streak_against_brute_force(spark):
     assert got == expected
 
 
-def test_join_mapped_counts(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, lv string")
-    right = spark.createDataFrame([(2, "x"), (2, "y"), (3, "z"), (None, "w")], "rk int, rv string")
-    cols = {"left": {"k": None, "lv": "left_value"}, "right": {"rv": None}}
-    counts = {how: join_mapped(left, right, {"k": "rk"}, cols, how).count() for how in ("inner", "left", "right", "full")}
-    assert counts == {"inner": 2, "left": 4, "right": 4, "full": 6}
-    semi = {"left": {"k": None}}
-    assert join_mapped(left, right, {"k": "rk"}, semi, "left_semi").count() == 1
-    assert join_mapped(left, right, {"k": "rk"}, semi, "left_anti").count() == 2
-    with pytest.raises(ValueError):
-        join_mapped(left, right, {}, cols)
-
-
 def test_combine_keeps_months_only_with_full(spark):
     h = spark.createDataFrame([("X", 1, 1.0)], "country string, month int, h double")
     p = spark.createDataFrame([("X", 1, 2.0), ("X", 2, 3.0), (None, 2, 4.0)], "country string, month int, p double")
@@ -246,7 +233,7 @@ def test_normalize_names(spark):
 def test_spread_ranks_equal_window_ranks(spark):
     import random
 
-    from obsframe.operators.ranking import rank_within_sized, rank_within_spread
+    from obsframe.operators.ranking import rank_within_spread
 
     rng = random.Random(5)
     rows = [(rng.choice(["A", "A", "A", "B", None]), rng.choice([2016, 2017]), f"c{i}",
@@ -254,5 +241,4 @@ def test_spread_ranks_equal_window_ranks(spark):
     df = spark.createDataFrame(rows, "country string, year int, city string, s double")
     plain = {r.city: r.rank for r in rank_within(df, ["country", "year"], "s").collect()}
     spread = {r.city: r.rank for r in rank_within_spread(df, ["country", "year"], "s", buckets=8).collect()}
-    sized = {r.city: r.rank for r in rank_within_sized(df, ["country", "year"], "s", max_group_rows=10).collect()}
-    assert plain == spread == sized
+    assert plain == spread

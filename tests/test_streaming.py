@@ -60,7 +60,7 @@ def test_monthly_clear_days_survives_restart_and_late_rows(spark, sf_odd, tmp_pa
     run = jobs.start_monthly_clear_days(spark, str(incoming), out, ckpt, max_files_per_trigger=1,
                                         snapshot_every=2)
     run.await_all()
-    assert run.logs["monthly"]._latest_snapshot(spark) == 4
+    assert max(run.logs["monthly"]._finished_snapshots(spark)) == 4
     got = run.logs["monthly"].current(spark).select("month_id", "city", "clear_days")
     assert_same_rows(got, (SQL_DIR / "stream_monthly_clear_days.sql").read_text(), sf_odd)
 
