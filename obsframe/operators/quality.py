@@ -2,8 +2,7 @@
 
 Each report aggregates first and joins afterwards, so the large reading
 tables are shuffled only as partial aggregates keyed by city (and time where
-needed). Lookups against the small dimension go through a size-checked
-broadcast chosen by the caller.
+needed).
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 These jobs keep one output row per valid input row (or per kept row for the
 filters), so they run as map-only stages: the only joins are with
-size-checked broadcast lookups, and no job here shuffles the readings.
+lookups, and no job here shuffles the readings.
 """
 
 from __future__ import annotations
