@@ -94,41 +94,46 @@ def pooled_stats(long_df: DataFrame, keys: Sequence[str], measures: Sequence[str
     return _anchored(grouped, keys, measures, anchor)
 
 
-def pooled_stats_sets(long_df: DataFrame, sets: dict[str, Sequence[str]], measures: Sequence[str],
-                      measure_col: str = "measure", value_col: str = "value") -> DataFrame:
-    """:func:`pooled_stats` for several groupings at once, from one scan and one shuffle.
-
-    ``sets`` maps a name to the key columns of one grouping (for example
-    ``{"month": ["country", "month"], "year": ["country", "year"]}``). The
-    result has every key column, the statistics and ``grouping_set`` naming
-    the grouping of each row; split it with :func:`stats_for_set`. Keys absent
-    from a grouping are null in its rows.
+#: A usual value of each measure. Deviations are summed around it, so that squares keep their digits.
+USUAL_VALUES = {"humidity": 50.0, "temperature": 288.0, "pressure": 1013.0}
+
+
+def reading_sums(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summaries per ``measure`` and keys that :func:`merged_stats` can put together for larger groups.
+
+    ``long_df`` has ``measure`` and ``value``; null values count as rows only.
     """
-    names = list(sets)
-    all_keys: list[str] = []
-    for keys in sets.values():
-        for k in keys:
-            if k not in all_keys:
-                all_keys.append(k)
-    m = F.col(measure_col)
-    grouped = long_df.where(m.isin(*measures)).groupingSets(
-        [[F.col(k) for k in sets[n]] for n in names], *[F.col(k) for k in all_keys]
-    ).agg(*_pooled_aggregates(measures, measure_col, value_col), F.grouping_id().alias("__gid"))
-    label = None
-    for n in names:
-        gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in sets[n])
-        label = (F.when(F.col("__gid") == F.lit(gid), F.lit(n)) if label is None
-                 else label.when(F.col("__gid") == F.lit(gid), F.lit(n)))
-    return grouped.withColumn("grouping_set", label).drop("__gid")
-
-
-def stats_for_set(combined: DataFrame, name: str, keys: Sequence[str], measures: Sequence[str],
-                  anchor: str | None = None) -> DataFrame:
-    """One grouping's rows from :func:`pooled_stats_sets`, shaped like :func:`pooled_stats`."""
-    rows = combined.where(F.col("grouping_set") == F.lit(name))
-    cols = list(keys) + [c for c in combined.columns
-                         if c.startswith("__rows_") or any(c.startswith(f"{p}_") for p in STAT_PREFIXES)]
-    return _anchored(rows.select(*cols), keys, measures, anchor)
+    usual = F.coalesce(*[F.when(F.col("measure") == name, value) for name, value in USUAL_VALUES.items()], F.lit(0.0))
+    off = F.col("value") - usual
+    return long_df.groupBy("measure", *keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("value").alias("values"), F.sum(off).alias("off"),
+        F.sum(off * off).alias("off_squared"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+
+
+def merged_stats(sums: DataFrame, keys: Sequence[str], measures: Sequence[str], anchor: str | None = None) -> DataFrame:
+    """:func:`pooled_stats` from the summaries of smaller groups.
+
+    The result is that of pooling the readings themselves, so readings can be
+    summed per city first and meet a city's attributes only afterwards.
+    """
+    aggs = []
+    for name in measures:
+        own = F.col("measure") == name
+        aggs += [F.sum(F.when(own, F.col(c)).otherwise(0)).alias(f"__{c}_{name}") for c in ("rows", "values")]
+        aggs += [F.sum(F.when(own, F.col(c))).alias(f"__{c}_{name}") for c in ("off", "off_squared")]
+        aggs += [F.min(F.when(own, F.col("lowest"))).alias(f"min_{name}"),
+                 F.max(F.when(own, F.col("highest"))).alias(f"max_{name}")]
+    stats = []
+    for name in measures:
+        values, off, squared = (F.col(f"__{c}_{name}") for c in ("values", "off", "off_squared"))
+        low, high = F.col(f"min_{name}"), F.col(f"max_{name}")
+        spread = F.greatest(squared - off * off / values, F.lit(0.0))
+        stats += [
+            F.col(f"__rows_{name}"),
+            F.when(values > 0, off / values + USUAL_VALUES.get(name, 0.0)).alias(f"mean_{name}"),
+            F.when(values > 1, F.when(low == high, 0.0).otherwise(F.sqrt(spread / (values - 1)))).alias(f"stddev_{name}"),
+            low, high]
+    return _anchored(sums.groupBy(*keys).agg(*aggs).select(*keys, *stats), keys, measures, anchor)
 
 
 def seasonal_range(df: DataFrame, keys: Sequence[str] = ("city",), value_col: str = "temperature",

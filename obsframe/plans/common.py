@@ -13,10 +13,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obsframe.operators.cleaning import clean_observations
 from obsframe.operators.joins import city_dimension, enrich_country
 from obsframe.operators.temporal import attach_zone, to_local_time
+from obsframe.sources.csv import read_csv_typed, read_wide_readings
 from obsframe.sources.scratch import materialize
 from obsframe.sources.tables import (
     CITY_ATTRIBUTES_SCHEMA,
@@ -37,13 +39,16 @@ class WeatherData:
 
     ``paths`` overrides the location of individual tables (by table name,
     such as ``temperature_readings``); the others are ``<data_dir>/<table>.parquet``.
+    Tables in ``csv_paths`` are CSV files with a header, readings among them
+    with one column per city.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
-                 paths: dict[str, str] | None = None):
+                 paths: dict[str, str] | None = None, csv_paths: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.paths = dict(paths or {})
+        self.csv_paths = dict(csv_paths or {})
 
     def table_file(self, table: str) -> str:
         if table in self.paths:
@@ -56,7 +61,10 @@ class WeatherData:
 
     def raw(self, measure: str) -> DataFrame:
         """A reading file as stored: ``datetime`` text, ``city``, raw value."""
-        return read_table(self.spark, self.table_file(READING_FILES[measure]), reading_schema(measure))
+        table, schema = READING_FILES[measure], reading_schema(measure)
+        if table in self.csv_paths:
+            return read_wide_readings(self.spark, self.csv_paths[table], measure, schema[measure].dataType)
+        return read_table(self.spark, self.table_file(table), schema)
 
     def valid(self, measure: str) -> DataFrame:
         """Rows with a real reading time: ``datetime`` (timestamp_ntz), ``city``, value.
@@ -84,9 +92,14 @@ class WeatherData:
 
     # Lookups ------------------------------------------------------------------
 
+    def lookup(self, table: str, schema: StructType) -> DataFrame:
+        if table in self.csv_paths:
+            return read_csv_typed(self.spark, self.csv_paths[table], schema).select(*schema.names)
+        return read_table(self.spark, self.table_file(table), schema)
+
     @cached_property
     def city_attributes(self) -> DataFrame:
-        return read_table(self.spark, self.table_file("city_attributes"), CITY_ATTRIBUTES_SCHEMA)
+        return self.lookup("city_attributes", CITY_ATTRIBUTES_SCHEMA)
 
     @cached_property
     def cities(self) -> DataFrame:
@@ -96,14 +109,12 @@ class WeatherData:
     @cached_property
     def zones(self) -> DataFrame:
         """``city, timezone``."""
-        z = read_table(self.spark, self.table_file("city_zones"), CITY_ZONES_SCHEMA)
-        return z
+        return self.lookup("city_zones", CITY_ZONES_SCHEMA)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         """``description, category``."""
-        v = read_table(self.spark, self.table_file("condition_categories"), CONDITION_CATEGORIES_SCHEMA)
-        return v
+        return self.lookup("condition_categories", CONDITION_CATEGORIES_SCHEMA)
 
     # Derived forms ------------------------------------------------------------
 

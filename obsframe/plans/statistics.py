@@ -1,11 +1,12 @@
 """Statistics jobs: mean, sample stddev, min and max per place and period.
 
 Country statistics pool every reading of a country's cities (repeats
-included); they are not averages of city averages. Jobs that put several
+included); they are not averages of city averages. Readings are first summed
+per city and period, and only these sums meet the cities' countries, so the
+join handles few rows however many readings a city has. Jobs that put several
 measures side by side union the three reading files into one long table and
 aggregate once with conditional aggregates, instead of aggregating each file
-and joining the results: one shuffle of partial aggregates rather than
-three plus the joins.
+and joining the results.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import month_start, period_start
-from obsframe.operators.stats import period_stats, pooled_stats, pooled_stats_sets
+from obsframe.operators.shape import unpivot_wide
+from obsframe.operators.stats import merged_stats, period_stats, pooled_stats, reading_sums
 from obsframe.plans.common import WeatherData, log_preview, weather_data
 
 STAT_MEASURES = ("humidity", "temperature", "pressure")
@@ -32,6 +34,13 @@ def _long_numeric(wd: WeatherData, measures=STAT_MEASURES) -> DataFrame:
     return out
 
 
+def country_sums(spark: SparkSession, data_dir: str, unit: str, measures=STAT_MEASURES) -> DataFrame:
+    """Readings summed per measure, city and period (``unit``), with the city's country."""
+    wd = weather_data(spark, data_dir)
+    long = _long_numeric(wd, measures).withColumn(unit, period_start("datetime", unit))
+    return wd.with_country(reading_sums(long, ["city", unit]))
+
+
 def country_stats(spark: SparkSession, data_dir: str, unit: str, anchor: str | None = "humidity") -> DataFrame:
     """Per country and period (``unit``): statistics of humidity, temperature and pressure.
 
@@ -40,20 +49,7 @@ def country_stats(spark: SparkSession, data_dir: str, unit: str, anchor: str | N
     humidity statistics only; ``anchor=None`` keeps every group of any
     measure and lets null countries match.
     """
-    wd = weather_data(spark, data_dir)
-    long = wd.with_country(_long_numeric(wd)).withColumn(unit, period_start("datetime", unit))
-    return pooled_stats(long, ["country", unit], STAT_MEASURES, anchor=anchor)
-
-
-def country_stats_sets(spark: SparkSession, data_dir: str, units: list[str]) -> DataFrame:
-    """Country statistics for several period units from one grouping-sets aggregation.
-
-    Rows carry ``grouping_set`` (the unit) and a column per unit; split them
-    with :func:`obsframe.operators.stats.stats_for_set`.
-    """
-    wd = weather_data(spark, data_dir)
-    long = wd.with_country(_long_numeric(wd)).withColumns({u: period_start("datetime", u) for u in units})
-    return pooled_stats_sets(long, {u: ["country", u] for u in units}, STAT_MEASURES)
+    return merged_stats(country_sums(spark, data_dir, unit), ["country", unit], STAT_MEASURES, anchor=anchor)
 
 
 def country_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +58,11 @@ def country_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_preview(result, [F.col("country").asc_nulls_first(), "month"], 10, "monthly country statistics")
 
 
+def country_statistics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly country statistics as rows: ``country, month, statistic, value``, nulls included."""
+    return unpivot_wide(country_stats(spark, data_dir, "month"), ["country", "month"], "statistic", "value")
+
+
 def country_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC year (January 1): the three measures' statistics. Logs a preview."""
     result = country_stats(spark, data_dir, "year")
@@ -94,9 +95,9 @@ def country_stats_local_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     as a group of its own.
     """
     wd = weather_data(spark, data_dir)
-    local = wd.with_local_time(_long_numeric(wd))
-    long = wd.with_country(local).withColumn("local_month", month_start("local_datetime"))
-    return pooled_stats(long, ["country", "local_month"], STAT_MEASURES, anchor=None)
+    local = wd.with_local_time(_long_numeric(wd)).withColumn("local_month", month_start("local_datetime"))
+    sums = wd.with_country(reading_sums(local, ["city", "local_month"]))
+    return merged_stats(sums, ["country", "local_month"], STAT_MEASURES)
 
 
 def city_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +109,7 @@ def city_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and UTC hour: humidity statistics."""
-    wd = weather_data(spark, data_dir)
-    return period_stats(wd.with_country(wd.valid("humidity")), ["country"], "humidity", "hour")
+    return merged_stats(country_sums(spark, data_dir, "hour", ["humidity"]), ["country", "hour"], ["humidity"])
 
 
 def period_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def approx_reporting_cities(spark: SparkSession, data_dir: str, rsd: float = 0.0
     roughly one group in 500; small counts are nearly exact.
     """
     wd = weather_data(spark, data_dir)
-    temps = wd.with_country(wd.valid("temperature").select("datetime", "city"))
-    return temps.groupBy("country", period_start("datetime", "day").alias("date")).agg(
+    city_days = wd.valid("temperature").select("city", period_start("datetime", "day").alias("date")).distinct()
+    return wd.with_country(city_days).groupBy("country", "date").agg(
         F.approx_count_distinct("city", rsd).alias("approx_cities")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from obsframe.operators.shape import unpivot_wide
+
 #: Text that stands for a missing value in delivered CSV files.
 CSV_NULL_TEXT = "NULL"
 
@@ -69,3 +71,14 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
         .csv(path)
     )
     return df
+
+
+def read_wide_readings(spark: SparkSession, path: str, measure: str, value_type: T.DataType) -> DataFrame:
+    """Readings from CSV with a ``datetime`` column and one column per city, as ``datetime, city`` and the measure.
+
+    Times stay text, for the same checks as readings from other files. Empty
+    fields and ``NULL`` are null readings; any other text where a number is
+    due is an error.
+    """
+    wide = spark.read.option("header", True).option("nullValue", CSV_NULL_TEXT).csv(path)
+    return unpivot_wide(wide, ["datetime"], "city", measure, value_type=value_type)

@@ -90,3 +90,28 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     ranges = seasonal._seasonal_range(WeatherData(spark, sf_small), (2016, 2017))
     plan = ranges._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(datetime,2015-12-31)" in plan
+
+
+BY_COUNTRY = {
+    "monthly": lambda spark, d: statistics.country_stats(spark, d, "month"),
+    "yearly": lambda spark, d: statistics.country_stats(spark, d, "year"),
+    "daily": statistics.country_stats_daily,
+    "full": statistics.combine_stats_full,
+    "preview": statistics.preview_rows,
+    "local": statistics.country_stats_local_monthly,
+    "hourly": statistics.period_stats_hourly,
+    "cities": statistics.approx_reporting_cities,
+}
+
+
+def _joins(plan):
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [children] if plan.nodeName() == "Join" else []
+    return own + [found for child in children for found in _joins(child)]
+
+
+@pytest.mark.parametrize("name", BY_COUNTRY)
+def test_readings_are_summed_before_they_meet_the_country(spark, sf_small, name):
+    plan = BY_COUNTRY[name](spark, sf_small)._jdf.queryExecution().optimizedPlan()
+    with_country = [left.toString() for left, right in _joins(plan) if "Country#" in right.toString()]
+    assert with_country and all("Aggregate [" in left for left in with_country)

@@ -14,7 +14,7 @@ from obsframe.operators.cleaning import clean_observations, rejected_rows
 from obsframe.operators.joins import combine_side_by_side
 from obsframe.operators.ranking import rank_comparison, rank_within, top_k_per_group
 from obsframe.operators.shape import normalize_names, unpivot_wide
-from obsframe.operators.stats import period_stats
+from obsframe.operators.stats import merged_stats, period_stats, reading_sums
 from obsframe.operators.temporal import filter_time_of_day, to_local_time
 
 T = dt.datetime
@@ -199,6 +199,18 @@ def test_period_stats_sample_stddev_and_null_groups(spark):
     assert got["b"].stddev_v is None and got["c"].mean_v is None and got["c"].stddev_v is None
 
 
+def test_merged_sums_equal_pooled_readings(spark):
+    rows = [("temperature", "A", 281.0), ("temperature", "A", 283.0), ("temperature", "B", 285.0), ("temperature", "B", None),
+            ("humidity", "A", 0.1), ("humidity", "B", 0.1), ("humidity", "B", 0.1), ("pressure", "A", 1013.25)]
+    df = spark.createDataFrame(rows, "measure string, city string, value double").withColumn("country", F.lit("X"))
+    sums = reading_sums(df, ["country", "city"])
+    got = merged_stats(sums, ["country"], ["temperature", "humidity", "pressure"]).first()
+    assert (got.mean_temperature, got.min_temperature, got.max_temperature) == (283.0, 281.0, 285.0)
+    assert math.isclose(got.stddev_temperature, 2.0, rel_tol=1e-12)
+    assert math.isclose(got.mean_humidity, 0.1, rel_tol=1e-12) and got.stddev_humidity == 0.0
+    assert got.mean_pressure == 1013.25 and got.stddev_pressure is None
+
+
 def test_rank_comparison_example(spark):
     rows = [(2017, "X", "A", 9.0)] + [(2016, "X", c, float(10 - i)) for i, c in enumerate("BCDEA")]
     df = spark.createDataFrame(rows, "year int, country string, city string, temperature_range double")

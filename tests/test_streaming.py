@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import obsframe.streaming as streaming_pkg
+from obsframe.sources.tables import READING_FILES
 from obsframe.streaming import jobs
 from tests.oracle import assert_same_rows
 
@@ -98,3 +99,43 @@ def test_daily_counts_with_a_snapshot_every_batch(spark, sf_odd, tmp_path):
     run.await_all()
     got = run.logs["daily"].current(spark).select("date", "city", "clear_weather_hours", "not_clear_weather_hours")
     assert_same_rows(got, (SQL_DIR / "stream_daily_condition_hours.sql").read_text(), sf_odd)
+
+
+def _start(name: str, spark, source: str, data_dir: str, out: str, ckpt: str):
+    cities = os.path.join(data_dir, "city_attributes.parquet")
+    one = {"max_files_per_trigger": 1}
+    if name == "stream_enrich_country":
+        return jobs.start_enrich_country(spark, source, cities, out, ckpt, **one)
+    if name == "stream_country_temperature_monthly":
+        return jobs.start_country_temperature_monthly(spark, source, cities, out, ckpt, **one)
+    if name == "stream_hourly_city_temperature":
+        return jobs.start_hourly_city_temperature(spark, source, out, ckpt, **one)
+    if name == "stream_clear_spring_months":
+        return jobs.start_monthly_clear_days(spark, source, out, ckpt, months=(3, 4, 5), min_days=16, **one)
+    others = {m: os.path.join(data_dir, f"{t}.parquet") for m, t in READING_FILES.items()}
+    return jobs.start_reading_coverage_daily(spark, others | {"temperature": source}, out, ckpt, **one)
+
+
+@pytest.mark.parametrize("name,table", [
+    ("stream_enrich_country", "humidity_readings"),
+    ("stream_country_temperature_monthly", "temperature_readings"),
+    ("stream_hourly_city_temperature", "temperature_readings"),
+    ("stream_clear_spring_months", "description_readings"),
+    ("stream_reading_coverage_daily", "temperature_readings"),
+])
+def test_restart_neither_loses_nor_repeats_rows(spark, sf_odd, tmp_path, name, table):
+    staged, incoming = tmp_path / "staged", tmp_path / "incoming"
+    staged.mkdir()
+    incoming.mkdir()
+    files = _split_shuffled(os.path.join(sf_odd, f"{table}.parquet"), staged, 4, seed=23)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for arrived in (files[:2], files[2:]):
+        for f in arrived:
+            f.rename(incoming / f.name)
+        run = _start(name, spark, str(incoming), sf_odd, out, ckpt)
+        run.await_all()
+    statement = (SQL_DIR / f"{name}.sql").read_text()
+    log = run.logs.get("monthly") or next(iter(run.logs.values()), None)
+    got = log.current(spark) if log else spark.read.parquet(out)
+    wanted = getattr(jobs, name)(spark, sf_odd).columns
+    assert_same_rows(got.select(*wanted), statement, sf_odd)
