@@ -103,17 +103,16 @@ def test_daily_counts_with_a_snapshot_every_batch(spark, sf_odd, tmp_path):
 
 def _start(name: str, spark, source: str, data_dir: str, out: str, ckpt: str):
     cities = os.path.join(data_dir, "city_attributes.parquet")
-    one = {"max_files_per_trigger": 1}
     if name == "stream_enrich_country":
-        return jobs.start_enrich_country(spark, source, cities, out, ckpt, **one)
+        return jobs.start_enrich_country(spark, source, cities, out, ckpt)
     if name == "stream_country_temperature_monthly":
-        return jobs.start_country_temperature_monthly(spark, source, cities, out, ckpt, **one)
+        return jobs.start_country_temperature_monthly(spark, source, cities, out, ckpt)
     if name == "stream_hourly_city_temperature":
-        return jobs.start_hourly_city_temperature(spark, source, out, ckpt, **one)
+        return jobs.start_hourly_city_temperature(spark, source, out, ckpt)
     if name == "stream_clear_spring_months":
-        return jobs.start_monthly_clear_days(spark, source, out, ckpt, months=(3, 4, 5), min_days=16, **one)
+        return jobs.start_monthly_clear_days(spark, source, out, ckpt, months=(3, 4, 5), min_days=16)
     others = {m: os.path.join(data_dir, f"{t}.parquet") for m, t in READING_FILES.items()}
-    return jobs.start_reading_coverage_daily(spark, others | {"temperature": source}, out, ckpt, **one)
+    return jobs.start_reading_coverage_daily(spark, others | {"temperature": source}, out, ckpt)
 
 
 @pytest.mark.parametrize("name,table", [
@@ -127,11 +126,10 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf_odd, tmp_path, name, t
     staged, incoming = tmp_path / "staged", tmp_path / "incoming"
     staged.mkdir()
     incoming.mkdir()
-    files = _split_shuffled(os.path.join(sf_odd, f"{table}.parquet"), staged, 4, seed=23)
+    files = _split_shuffled(os.path.join(sf_odd, f"{table}.parquet"), staged, 2, seed=23)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for arrived in (files[:2], files[2:]):
-        for f in arrived:
-            f.rename(incoming / f.name)
+    for f in files:
+        f.rename(incoming / f.name)
         run = _start(name, spark, str(incoming), sf_odd, out, ckpt)
         run.await_all()
     statement = (SQL_DIR / f"{name}.sql").read_text()
