@@ -3,10 +3,10 @@
 A rolling hash over a few bytes picks triggers: in every string of the
 repeated length, the window with the smallest hash. Strings with the same
 trigger form a phrase, so equal strings lie in phrases with equal triggers
-wherever they occur. Phrases whose trigger no other text has need no further
-work. The rest make a dictionary of distinct phrases, whose suffixes are
-sorted to bring equal strings together, and a parse, which says where each
-phrase occurs. Together they tell for every string the first text that has it.
+wherever they occur. The parse, one hash per phrase, tells which phrases an
+earlier text has word for word. Only where different phrases share a trigger
+does the first text of each send its letters to the dictionary, whose sorted
+suffixes bring the equal strings of different phrases together.
 """
 
 from __future__ import annotations
@@ -40,15 +40,15 @@ def _hashes(sums: np.ndarray, starts: np.ndarray, sizes) -> np.ndarray:
     return mixed((sums[starts + sizes] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigger hash, owning text, first byte and size of every phrase.
+def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Trigger hash, hash of all letters, owning text, first byte and size of every phrase.
 
     A phrase covers all strings of :data:`LENGTH` bytes that share a trigger;
     neighbouring phrases overlap, so that each string lies in exactly one.
     """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none.view(np.uint64), none, none, none
     sums = _sums(data)
     windows = _hashes(sums, np.arange(len(data) - TRIGGER + 1), TRIGGER)
     # The place in the low bits settles ties: the leftmost of equal hashes is the trigger.
@@ -62,39 +62,88 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= offsets[1:][text])
     if not len(starts):
-        return none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none.view(np.uint64), none, none, none
     places = starts + ((least[starts] - starts.astype(np.uint64)) & PLACE_BITS).astype(np.int64)
     first, count = blocks.groups(places)
     # Mixed again, since the smallest hashes alone would crowd the first buckets.
-    return mixed(windows[places[first]]), text[starts[first]], starts[first], count + LENGTH - 1
+    sizes = count + LENGTH - 1
+    return mixed(windows[places[first]]), _hashes(sums, starts[first], sizes), text[starts[first]], starts[first], sizes
 
 
-def repeated_triggers(texts: DataFrame, buckets: int) -> DataFrame:
-    """``triggers_of, shared_triggers``: each text's triggers that other texts have too."""
-    kinds = {"key": "u8", "owner": "i8"}
+def _names(triggers: np.ndarray, contents: np.ndarray) -> np.ndarray:
+    """One number per phrase from half of its trigger's hash and half of its letters'."""
+    return triggers << np.uint64(32) | contents & np.uint64(0xFFFFFFFF)
+
+
+def shared_phrases(texts: DataFrame, buckets: int) -> DataFrame:
+    """``phrases_of, copied, unsettled``: names of each text's phrases that other texts bear on.
+
+    ``copied`` are phrases that a text of smaller ``doc_id`` has too. Of the
+    others, ``unsettled`` share their trigger with a different phrase that
+    another text was the first to have.
+    """
+    asked = {"key": "u8", "trigger": "u4", "owner": "i8"}
+    answered = {"name": "u8", "copied": "?", "owner": "i8"}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            triggers, text, _, _ = phrases(*utf8(part.column("text")))
+            triggers, contents, text, _, _ = phrases(*utf8(part.column("text")))
             if len(triggers):
                 owner = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-                yield blocks.deal(blocks.bucket_of(triggers, buckets), {"key": triggers, "owner": owner})
+                yield blocks.deal(blocks.bucket_of(triggers, buckets), {
+                    "key": contents, "trigger": triggers.astype(np.uint32), "owner": owner})
 
     def answer(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        found, _, _ = blocks.recurring(entries)
-        yield blocks.deal(blocks.bucket_of(mixed(found["owner"].view(np.uint64)), buckets), found)
+        trigger = entries["trigger"]
+        order = np.argsort(trigger, kind="stable")
+        _, sizes = blocks.groups(trigger[order])
+        order = order[np.repeat(sizes > 1, sizes)]
+        order = order[np.lexsort((entries["owner"][order], entries["key"][order], trigger[order]))]
+        trigger, key, owner = trigger[order], entries["key"][order], entries["owner"][order]
+        new = np.r_[True, (trigger[1:] != trigger[:-1]) | (key[1:] != key[:-1])] if len(order) else np.zeros(0, bool)
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.r_[starts, len(order)])
+        earliest = owner[starts]
+        copied = owner > np.repeat(earliest, sizes)
+        # Phrases of one trigger need their letters compared unless one text had them all first.
+        first, count = blocks.groups(trigger[starts])
+        several = np.zeros(len(first), bool)
+        if len(first):
+            several = np.minimum.reduceat(earliest, first) < np.maximum.reduceat(earliest, first)
+        told = copied | np.repeat(np.repeat(several, count), sizes)
+        told[1:] &= new[1:] | (owner[1:] != owner[:-1])
+        names, owner, copied = _names(trigger[told].astype(np.uint64), key[told]), owner[told], copied[told]
+        order = np.argsort(owner, kind="stable")
+        yield blocks.deal(blocks.bucket_of(mixed(owner[order].view(np.uint64)), buckets), {
+            "name": names[order], "copied": copied[order], "owner": owner[order]})
 
     def gather(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(entries["owner"], kind="stable")
-        owner, keys = entries["owner"][order], entries["key"][order]
+        order = np.lexsort((entries["copied"], entries["owner"]))
+        owner, names, copied = (entries[name][order] for name in ("owner", "name", "copied"))
         starts, sizes = blocks.groups(owner)
+        cuts = starts + sizes - np.add.reduceat(copied, starts, dtype=np.int64) if len(starts) else starts
         yield pa.RecordBatch.from_pydict({
-            "triggers_of": pa.array(owner[starts], pa.int64()),
-            "shared_triggers": pa.array([keys[a:a + n].tobytes() for a, n in zip(starts, sizes)], pa.binary())})
+            "phrases_of": pa.array(owner[starts], pa.int64()),
+            "copied": pa.array([names[cut:a + n].tobytes() for a, n, cut in zip(starts, sizes, cuts)], pa.binary()),
+            "unsettled": pa.array([names[a:cut].tobytes() for a, cut in zip(starts, cuts)], pa.binary())})
 
-    asked = texts.where("doc_id IS NOT NULL").mapInArrow(ask, blocks.schema_of(kinds))
-    return blocks.per_bucket(blocks.per_bucket(asked, kinds, answer, blocks.schema_of(kinds)), kinds, gather,
-                             "triggers_of long, shared_triggers binary")
+    parse = texts.where("doc_id IS NOT NULL").mapInArrow(ask, blocks.schema_of(asked))
+    replies = blocks.per_bucket(parse, asked, answer, blocks.schema_of(answered))
+    return blocks.per_bucket(replies, answered, gather, "phrases_of long, copied binary, unsettled binary")
+
+
+def _runs(owner: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, start and stop of the separate spans that the given ones cover; those that touch are united."""
+    order = np.lexsort((starts, owner))
+    owner, starts, stops = owner[order], starts[order], stops[order]
+    if not len(owner):
+        return owner, starts, stops
+    # Counted from a base per owner, so that one running maximum serves all of them.
+    base = np.cumsum(np.r_[True, owner[1:] != owner[:-1]]) * (np.int64(stops.max()) + 1)
+    reach = np.maximum.accumulate(base + stops)
+    first = np.flatnonzero(np.r_[True, (base + starts)[1:] > reach[:-1]])
+    last = np.r_[first[1:], len(owner)] - 1
+    return owner[first], starts[first], (reach - base)[last]
 
 
 def _first_owner(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray):
@@ -132,67 +181,66 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = with_texts(docs)
     buckets = blocks.bucket_count(texts)
-    phrase = {"owner": "i8", "start": "i4", "size": "i4"}
     span = {"owner": "i8", "start": "i4", "stop": "i4"}
+    parsed = span | {"first_owner": "i8", "at": "i4", "size": "i4", "letters": "u1"}
+
+    def spans(owner: np.ndarray, starts: np.ndarray, stops: np.ndarray, kinds: dict[str, str]) -> pa.RecordBatch:
+        owner, starts, stops = _runs(owner, starts, stops)
+        return blocks.deal(blocks.bucket_of(mixed(owner.view(np.uint64)), buckets), {
+            "owner": owner, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)}, kinds)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = utf8(part.column("text"))
-            triggers, text, starts, sizes = phrases(data, offsets)
-            mask = np.uint64((1 << 8 * blocks.KEY_BYTES) - 1)
-            shared = np.zeros(len(triggers), bool)
+            triggers, contents, text, starts, sizes = phrases(data, offsets)
+            names = _names(triggers, contents)
+            copied, unsettled = np.zeros(len(names), bool), np.zeros(len(names), bool)
             cuts = np.searchsorted(text, np.arange(len(offsets)))
-            for at, known in enumerate(part.column("shared_triggers").to_pylist()):
-                own = slice(cuts[at], cuts[at + 1])
-                shared[own] = np.isin(triggers[own] & mask, np.frombuffer(known or b"", np.uint64))
-            triggers, text, starts, sizes = triggers[shared], text[shared], starts[shared], sizes[shared]
-            bucket = blocks.bucket_of(triggers, buckets)
+            for column, found in enumerate((copied, unsettled)):
+                for at, known in enumerate(part.column(column).to_pylist()):
+                    if known:
+                        own = slice(cuts[at], cuts[at + 1])
+                        found[own] = np.isin(names[own], np.frombuffer(known, np.uint64))
+            owner = pc.fill_null(part.column("doc_id"), 0).to_numpy(zero_copy_only=False).astype(np.int64)[text]
+            places = starts - offsets[text]
+            yield spans(owner[copied], places[copied], (places + sizes)[copied], parsed)
+            bucket = blocks.bucket_of(triggers[unsettled], buckets)
             order = np.argsort(bucket, kind="stable")
-            owner = pc.fill_null(part.column("doc_id"), 0).to_numpy(zero_copy_only=False)[text]
-            out = blocks.deal(bucket, {"owner": owner, "start": (starts - offsets[text]).astype(np.int32),
-                                       "size": sizes.astype(np.int32)})
+            starts, sizes = starts[unsettled], sizes[unsettled]
+            out = blocks.deal(bucket, {"first_owner": owner[unsettled], "at": places[unsettled].astype(np.int32),
+                                       "size": sizes.astype(np.int32)}, parsed)
             letters = data[blocks.ranges(starts[order], sizes[order])]
             first, count = blocks.groups(bucket[order])
             ends = np.r_[0, np.cumsum(sizes[order])]
-            yield out.append_column("letters", pa.array(
+            yield out.set_column(out.schema.get_field_index("letters"), "letters", pa.array(
                 [letters[ends[a]:ends[a + n]].tobytes() for a, n in zip(first, count)], pa.binary()))
 
     def compare(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        owner, sizes = entries["owner"], entries["size"].astype(np.int64)
+        yield spans(entries["owner"], entries["start"], entries["stop"], span)
+        owner, sizes = entries["first_owner"], entries["size"].astype(np.int64)
+        if not len(owner):
+            return
         first, owners = _first_owner(entries["letters"], np.cumsum(sizes) - sizes, sizes, owner)
         counts = sizes - LENGTH + 1
         earlier = owners[blocks.ranges(first, counts)] < np.repeat(owner, counts)
-        place = blocks.ranges(entries["start"].astype(np.int64), counts)
-        entry = np.repeat(np.arange(len(owner)), counts)
-        entry, place = entry[earlier], place[earlier]
-        new = np.r_[True, (entry[1:] != entry[:-1]) | (place[1:] != place[:-1] + 1)] if len(entry) else earlier[:0]
-        starts = np.flatnonzero(new)
-        last = np.r_[starts[1:], len(entry)].astype(np.int64) - 1
-        owner = owner[entry[starts]]
-        yield blocks.deal(blocks.bucket_of(mixed(owner.view(np.uint64)), buckets), {
-            "owner": owner, "start": place[starts].astype(np.int32), "stop": (place[last] + LENGTH).astype(np.int32)})
+        place = blocks.ranges(entries["at"].astype(np.int64), counts)[earlier]
+        yield spans(np.repeat(owner, counts)[earlier], place, place + LENGTH, span)
 
     def unite(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((entries["start"], entries["owner"]))
-        owner, start, stop = (entries[name][order].astype(np.int64) for name in ("owner", "start", "stop"))
+        owner, starts, stops = _runs(*(entries[name].astype(np.int64) for name in span))
         first, count = blocks.groups(owner)
-        rows: dict[str, list] = {"spans_of": [], "starts": [], "stops": []}
-        for a, n in zip(first.tolist(), count.tolist()):
-            reach = np.maximum.accumulate(stop[a:a + n])
-            apart = np.flatnonzero(np.r_[True, start[a + 1:a + n] > reach[:-1]])
-            rows["spans_of"].append(int(owner[a]))
-            rows["starts"].append(start[a:a + n][apart].tobytes())
-            rows["stops"].append(reach[np.r_[apart[1:] - 1, n - 1].astype(np.int64)].tobytes())
-        yield pa.RecordBatch.from_pydict({"spans_of": pa.array(rows["spans_of"], pa.int64()),
-                                          "starts": pa.array(rows["starts"], pa.binary()),
-                                          "stops": pa.array(rows["stops"], pa.binary())})
+        yield pa.RecordBatch.from_pydict({
+            "spans_of": pa.array(owner[first], pa.int64()),
+            "starts": pa.array([starts[a:a + n].tobytes() for a, n in zip(first, count)], pa.binary()),
+            "stops": pa.array([stops[a:a + n].tobytes() for a, n in zip(first, count)], pa.binary())})
 
     # Whole rows in a left join, like the one that applies the spans, so that Spark shuffles them once for both.
-    triggers = repeated_triggers(texts, buckets).hint("merge")
-    parsed = (docs.join(triggers, docs["doc_id"] == triggers["triggers_of"], "left")
-              .mapInArrow(pack, blocks.schema_of(phrase | {"letters": "u1"})))
-    found = blocks.per_bucket(parsed, phrase | {"letters": "u1"}, compare, blocks.schema_of(span))
-    return blocks.per_bucket(found, span, unite, "spans_of long, starts binary, stops binary")
+    # The phrases come first and are read by their place, since a column of ``docs`` may have the same name.
+    known = shared_phrases(texts, buckets).hint("merge")
+    found = docs.join(known, docs["doc_id"] == known["phrases_of"], "left").select(
+        known["copied"], known["unsettled"], *[docs[c] for c in docs.columns]).mapInArrow(parse, blocks.schema_of(parsed))
+    compared = blocks.per_bucket(found, parsed, compare, blocks.schema_of(span))
+    return blocks.per_bucket(compared, span, unite, "spans_of long, starts binary, stops binary")
 
 
 @F.pandas_udf(BinaryType())
@@ -216,7 +264,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows that share a ``doc_id`` count as one document, each losing what any
     of them has in common with earlier ones at the same place.
     """
-    docs = docs.drop("kept_bytes", "n_spans", "shared_triggers")
+    docs = docs.drop("kept_bytes", "n_spans")
     spans = repeated_spans(docs).hint("merge")
     return docs.join(spans, docs["doc_id"] == spans["spans_of"], "left").select(
         *[docs[c] for c in docs.columns], _without(docs["text"], spans["starts"], spans["stops"]).alias("kept_bytes"),

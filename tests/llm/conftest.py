@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id string, spread int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id string, spread int, copied boolean"
 
 
 def prose(seed: int, words: int) -> str:
@@ -31,8 +31,8 @@ def odd_texts() -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def odd_docs(spark, odd_texts):
     """The texts as documents, with a null id and extra columns whose names operators use themselves."""
-    rows = [(i, t, "en" if i % 2 else None, "src", len(t or ""), "x", 1) for i, t in odd_texts.items()]
-    return spark.createDataFrame([*rows, (None, "a row without an id", None, None, None, None, None)], SCHEMA).repartition(3)
+    rows = [(i, t, "en" if i % 2 else None, "src", len(t or ""), "x", 1, True) for i, t in odd_texts.items()]
+    return spark.createDataFrame([*rows, (None, "a row without an id", None, None, None, None, None, None)], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="session")
