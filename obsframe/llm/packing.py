@@ -10,9 +10,9 @@ the curve.
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,15 +32,15 @@ END = 1
 
 DIMENSIONS, LEVELS = 4, 12
 
-#: White space of one byte, between which words are encoded alone.
-WHITE = re.compile(r"[ \t\n\v\f\r]+")
-
-#: Words after which a worker starts a new memory; the last one is kept beside it.
-REMEMBERED = 250_000
+#: Characters of distinct words after which a worker starts a new memory; the last one is kept beside it.
+REMEMBERED = 4_000_000
 
 
 class WordTokenizer:
-    """Ids of texts under a tokenizer that drops white space, encoding each distinct word once."""
+    """Ids of texts under a tokenizer that drops white space, encoding each distinct word once.
+
+    Ids are kept and returned as packed 16-bit numbers.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -49,36 +49,40 @@ class WordTokenizer:
         printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
         self.letters = {b: b if b in printed else next(rest) for b in range(256)}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-        self.cores: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.cores: dict[str, bytes] = {}
+        self.held = 0
 
-    def _core(self, word: str) -> tuple[int, ...]:
+    def _core(self, word: str) -> bytes:
         """Ids of letters alone, or of one mark."""
         ids = self.cores.get(word)
         if ids is None:
-            ids = tuple(t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters)))
-            self.cores[word] = ids
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = self.cores[word] = array("H", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return ids
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
         # The tokenizer lower-cases letter by letter, so a sigma that ends a word gets no form of its own.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        plain = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
         if plain.isalpha():
             return self._core(plain)
         if plain[:-1].isalpha() and plain[-1] in ".,;:!?":
             return self._core(plain[:-1]) + self._core(plain[-1])
-        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, without special tokens around it."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older, self.cores = {}, self.known, {}
-        cut = [WHITE.sub(" ", text).split(" ") for text in texts]
-        for word in set(chain.from_iterable(cut)) - self.known.keys():
-            self.known[word] = self.older[word] if word in self.older else self._word(word) if word else ()
+        if self.held > REMEMBERED:
+            self.known, self.older, self.cores, self.held = {}, self.known, {}, 0
+        # Other white space stays inside a word, which the tokenizer then cuts itself.
+        cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        new = set(chain.from_iterable(cut)) - self.known.keys()
+        self.held += sum(map(len, new))
+        for word in new:
+            self.known[word] = self.older[word] if word in self.older else self._word(word) if word else b""
         for words in cut:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def hilbert_keys(points: np.ndarray, levels: int) -> np.ndarray:
@@ -133,12 +137,12 @@ def document_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer, end = _tokenizer(definition.value), np.uint16(END).tobytes()
         for part in slices(batches):
-            ids = [np.array([*found, END], np.uint16) for found in tokenizer.encode(part.column("text").to_pylist())]
-            places = hilbert_keys(np.array([curve_place(i) for i in ids]).reshape(-1, DIMENSIONS), LEVELS)
+            ids = [found + end for found in tokenizer.encode(part.column("text").to_pylist())]
+            places = hilbert_keys(np.array([curve_place(np.frombuffer(i, np.uint16)) for i in ids]).reshape(-1, DIMENSIONS), LEVELS)
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "place": pa.array(places, pa.int64()),
-                                              "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
+                                              "ids": pa.array(ids, pa.binary())})
 
     return with_texts(docs).mapInArrow(rows, "doc_id long, place long, ids binary")
 

@@ -37,7 +37,8 @@ def test_word_ids_equal_the_library():
     library, texts = Tokenizer.from_file(path), ODD + _random_texts(" \n\tab'sth.,é1É-İΣ")
     with open(path, encoding="utf-8") as file:
         own = packing.WordTokenizer(file.read())
-    assert list(own.encode(texts)) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in own.encode(texts)] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_encoded_texts_decode_to_themselves(odd_docs, odd_texts):
