@@ -196,7 +196,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             names = _names(triggers, contents)
             copied, unsettled = np.zeros(len(names), bool), np.zeros(len(names), bool)
             cuts = np.searchsorted(text, np.arange(len(offsets)))
-            for column, found in enumerate((copied, unsettled)):
+            for column, found in (("copied", copied), ("unsettled", unsettled)):
                 for at, known in enumerate(part.column(column).to_pylist()):
                     if known:
                         own = slice(cuts[at], cuts[at + 1])
@@ -235,10 +235,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             "stops": pa.array([stops[a:a + n].tobytes() for a, n in zip(first, count)], pa.binary())})
 
     # Whole rows in a left join, like the one that applies the spans, so that Spark shuffles them once for both.
-    # The phrases come first and are read by their place, since a column of ``docs`` may have the same name.
+    # Columns that are only carried along get numbers for names, since one may be called like the phrases'.
     known = shared_phrases(texts, buckets).hint("merge")
     found = docs.join(known, docs["doc_id"] == known["phrases_of"], "left").select(
-        known["copied"], known["unsettled"], *[docs[c] for c in docs.columns]).mapInArrow(parse, blocks.schema_of(parsed))
+        known["copied"], known["unsettled"],
+        *[docs[c].alias(c if c in ("doc_id", "text") else str(at)) for at, c in enumerate(docs.columns)]).mapInArrow(parse, blocks.schema_of(parsed))
     compared = blocks.per_bucket(found, parsed, compare, blocks.schema_of(span))
     return blocks.per_bucket(compared, span, unite, "spans_of long, starts binary, stops binary")
 
