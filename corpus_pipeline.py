@@ -7,11 +7,13 @@ any two stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsframe.llm.exact_dedup import exact_duplicates
-from obsframe.llm.near_duplicates import near_duplicates
+from obsframe.llm.near_duplicates import similar_groups
 from obsframe.llm.packing import pack_documents
 from obsframe.llm.quality import passing
 from obsframe.llm.repeated_text import without_repeats
@@ -19,10 +21,20 @@ from obsframe.llm.text import read_documents
 from obsframe.sources.scratch import materialize
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is among ``chosen``; a null one counts as a value."""
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+def _row_key(digest: Column) -> Column:
+    """A row's ``doc_id`` and the digest of its text, as one value that is never null."""
+    return F.concat_ws(":", digest, F.col("doc_id").cast("long").cast("string"))
+
+
+def _keep(docs: DataFrame, digest: Column, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``row_key`` of ``chosen``.
+
+    Rows that share ``doc_id`` and text, as after a repeated delivery, can
+    differ in other columns only; the smallest of them stays.
+    """
+    keyed = docs.select(_row_key(digest).alias("row_key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return (keyed.join(chosen.select("row_key"), "row_key", "left_semi")
+            .groupBy("row_key").agg(F.min("row").alias("row")).select("row.*"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +44,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    lower = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    return _keep(docs, F.sha2(lower, 256), exact_duplicates(docs).where("kept").select(_row_key(F.col("text_sha256")).alias("row_key")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts, the one with the smallest id."""
-    return _keep(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    grouped = similar_groups(docs.select("doc_id", "text", _row_key(digest).alias("row_key")), "row_key")
+    # A text without words is similar to none, so its row is a group of its own.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    chosen = grouped.groupBy("component", F.when(F.col("component").isNull(), F.col("row_key"))).agg(first["row_key"].alias("row_key"))
+    return _keep(docs, digest, chosen)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def _least_shared(size: np.ndarray) -> np.ndarray:
     return -(-size * SIMILAR // 100)
 
 
-def set_names(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, name``; the name is null where a text has no words."""
+def set_names(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id, n_shingles, name`` and the string columns ``carried``; the name is null where a text has no words."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(part.column("text"), WORDS)
@@ -53,9 +53,10 @@ def set_names(docs: DataFrame) -> DataFrame:
                 "doc_id": part.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "name": pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
-            })
+            } | {column: part.column(column) for column in carried})
 
-    return with_texts(docs).mapInArrow(rows, "doc_id long, n_shingles long, name long")
+    return with_texts(docs, *carried).mapInArrow(
+        rows, "doc_id long, n_shingles long, name long" + "".join(f", {column} string" for column in carried))
 
 
 def promising_sets(docs: DataFrame) -> DataFrame:
@@ -242,6 +243,18 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return components(materialize(found, "links"))
 
 
+def similar_groups(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id, n_shingles, component`` and the string columns ``carried`` of every row.
+
+    Rows whose texts are similar, directly or through others, have the same
+    ``component``; it is null where a text has no words.
+    """
+    names = materialize(set_names(docs, *carried), "set-names")
+    linked_names = similar_sets(materialize(promising_sets(docs), "sets"))
+    return names.join(linked_names.withColumnRenamed("node", "name"), "name", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "name").alias("component"), *carried)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -251,10 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     else is linked to it. Rows that repeat a ``doc_id`` are documents of their
     own with that name.
     """
-    names = materialize(set_names(docs), "set-names")
-    linked_names = similar_sets(materialize(promising_sets(docs), "sets"))
-    placed = names.join(linked_names.withColumnRenamed("node", "name"), "name", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "name").alias("component"))
+    placed = similar_groups(docs)
     first = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -25,10 +25,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def with_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, a null text as an empty one."""
+def with_texts(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id`` and ``text``, a null text as an empty one, and of the other columns only those ``carried``."""
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"),
-                       F.coalesce(docs["text"], F.lit("")).alias("text"))
+                       F.coalesce(docs["text"], F.lit("")).alias("text"), *[docs[c] for c in carried])
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",

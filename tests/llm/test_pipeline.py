@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_stages_take_effect(spark, odd_docs):
@@ -23,3 +24,18 @@ def test_an_empty_table_runs_through(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.materialize(stage(spark, docs, ""))
     assert docs.count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    """Made-up rows: a file delivered twice, ids used for several texts, and rows without an id."""
+    first, second, third, fourth = (prose(seed, 80) for seed in (31, 32, 33, 34))
+    rows = [(1, first, "a"), (1, first, "a"), (1, first.upper(), "b"), (2, second, "a"), (2, second, "a"), (2, first, "a"),
+            (None, second, "a"), (None, third, "a"), (None, third, "a"), (2, fourth, "a"), (2, fourth + " end", "a"),
+            (None, third + " end", "a"), (3, "", "a"), (3, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    exact = corpus_pipeline.materialize(corpus_pipeline.without_copies(spark, docs, ""))
+    assert sorted((r.doc_id or 0, r.text or "") for r in exact.collect()) == sorted([
+        (2, first), (2, second), (0, third), (2, fourth), (2, fourth + " end"), (0, third + " end"), (3, "")])
+    near = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()[:80]) for r in near) == sorted([
+        (1, first[:80]), (2, second[:80]), (0, third[:80]), (2, fourth[:80]), (3, "")])
