@@ -75,14 +75,28 @@ def _names(triggers: np.ndarray, contents: np.ndarray) -> np.ndarray:
     return triggers << np.uint64(32) | contents & np.uint64(0xFFFFFFFF)
 
 
+def _told_apart(triggers: np.ndarray, contents: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each phrase's entry with the smallest owner, and one entry for every other owner of it."""
+    order = np.lexsort((owner, contents, triggers))
+    triggers, contents, owner = triggers[order], contents[order], owner[order]
+    new = np.r_[True, (triggers[1:] != triggers[:-1]) | (contents[1:] != contents[:-1])]
+    other = ~new & np.r_[False, owner[1:] != owner[:-1]]
+    return order[new], order[other]
+
+
 def shared_phrases(texts: DataFrame, buckets: int) -> DataFrame:
     """``phrases_of, copied, unsettled``: names of each text's phrases that other texts bear on.
 
     ``copied`` are phrases that a text of smaller ``doc_id`` has too. Of the
     others, ``unsettled`` share their trigger with a different phrase that
     another text was the first to have.
+
+    Of a slice of texts, only the first owner of a phrase asks about it, once;
+    the others are known to have copied it. So what meets under one trigger,
+    such as that of a long run of spaces, grows with the slices and the
+    different phrases, not with the places or texts that have them.
     """
-    asked = {"key": "u8", "trigger": "u4", "owner": "i8"}
+    asked = {"key": "u8", "trigger": "u4", "owner": "i8", "name": "u8", "copier": "i8"}
     answered = {"name": "u8", "copied": "?", "owner": "i8"}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +104,16 @@ def shared_phrases(texts: DataFrame, buckets: int) -> DataFrame:
             triggers, contents, text, _, _ = phrases(*utf8(part.column("text")))
             if len(triggers):
                 owner = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-                yield blocks.deal(blocks.bucket_of(triggers, buckets), {
-                    "key": contents, "trigger": triggers.astype(np.uint32), "owner": owner})
+                first, other = _told_apart(triggers, contents, owner)
+                yield blocks.deal(blocks.bucket_of(triggers[first], buckets), {
+                    "key": contents[first], "trigger": triggers[first].astype(np.uint32), "owner": owner[first]}, asked)
+                yield blocks.deal(blocks.bucket_of(mixed(owner[other].view(np.uint64)), buckets), {
+                    "name": _names(triggers[other], contents[other]), "copier": owner[other]}, asked)
 
     def answer(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
+        copier = entries["copier"]
+        yield blocks.deal(blocks.bucket_of(mixed(copier.view(np.uint64)), buckets), {
+            "name": entries["name"], "copied": np.ones(len(copier), bool), "owner": copier})
         trigger = entries["trigger"]
         order = np.argsort(trigger, kind="stable")
         _, sizes = blocks.groups(trigger[order])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from obsframe.llm import blocks
 from obsframe.llm.components import components
 from obsframe.llm.exact_dedup import exact_duplicates
 from obsframe.llm.near_duplicates import near_duplicates
@@ -66,6 +67,16 @@ def test_repeated_strings(odd_docs, odd_texts):
         assert got[i].source == "src"
 
 
+def test_long_runs_ask_once(spark, monkeypatch):
+    sent, per_bucket = [], blocks.per_bucket
+    monkeypatch.setattr(blocks, "per_bucket", lambda rows, *rest: sent.append(rows) or per_bucket(rows, *rest))
+    docs = spark.createDataFrame([(i, " " * 3000 + "-=" * 500) for i in range(60)], "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: bytes(r.kept_bytes) for r in without_repeats(docs).collect()}
+    assert len(kept.pop(0)) == 4000 and set(kept.values()) == {b""}
+    # Four bytes for each phrase that meets others of its trigger.
+    assert sent[0].selectExpr("sum(octet_length(trigger))").first()[0] < 4 * 300
+
+
 def test_repeated_passages(odd_docs):
     got = {(r.doc_id, r.other_id): r for r in repeated_passages(odd_docs).collect()}
     assert got[6, 5].n_words == got[6, 5].matched == 60 and (got[6, 5].start, got[6, 5].other_start) == (30, 50)
