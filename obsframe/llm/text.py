@@ -8,6 +8,7 @@ holds. A single text longer than a slice forms a slice of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ SLICE_BYTES, SLICE_TEXTS = 1 << 20, 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
+#: Sums of powers modulo 2 to the 64 are equal for some regular words of about 1,000 bytes, so long words use another hash.
+LONG_WORD = 256
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table of a data folder."""
@@ -80,28 +84,36 @@ def powers(base: int, count: int) -> np.ndarray:
     return _powers[base][:count]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and owning text's first word of every word.
 
-    Words are runs of bytes other than space and the controls 9 to 13. Returns
-    the words' hashes, their start bytes, and per text the index of its first
-    word (with one more entry for the end).
+    Words are runs of bytes outside ``gap``, by default those other than space
+    and the controls 9 to 13. Returns the words' hashes, their start bytes,
+    and per text the index of its first word (with one more entry for the end).
     """
     size = len(data)
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
-    cut = np.zeros(size + 1, bool)
-    cut[offsets] = True
-    cut[0] = cut[size] = True
-    before, after = cut[:-1].copy(), cut[1:].copy()
-    before[1:] |= gap[:-1]
-    after[:-1] |= gap[1:]
-    starts, ends = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
+    starts, ends = word_bounds(data, offsets, gap)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(MULTIPLIER, size), out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * powers(INVERSE, size + 1)[starts])
+    for at in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        hashes[at] = int.from_bytes(blake2b(data[starts[at]:ends[at]].tobytes(), digest_size=8).digest(), "little")
     return hashes, starts, np.searchsorted(starts, offsets)
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after it; a text's end ends its last word."""
+    if gap is None:
+        gap = (data == 32) | ((data >= 9) & (data <= 13))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    cut[0] = cut[len(data)] = True
+    before, after = cut[:-1].copy(), cut[1:].copy()
+    before[1:] |= gap[:-1]
+    after[:-1] |= gap[1:]
+    return np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
+
+
 def joined(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every ``length`` neighbouring words; the caller drops those that cross texts."""
     count = max(0, len(words) - length + 1)
