@@ -3,9 +3,8 @@
 A sample proposes frequent phrases. One pass over all texts then counts them
 exactly, and with them their negative border: phrases that were not proposed
 but whose parts were. A frequent phrase on the border shows that the sample
-missed some, so its extensions are counted by a further pass, until nothing
-new is found. The sample only decides how many passes it takes, never the
-result.
+missed some, so a further pass counts all longer phrases around it, which
+closes the result. The sample only decides how much that pass has to count.
 
 What has been proposed is a bitmap of fixed size over phrase hashes. Two
 phrases may share a bit, and then some more are counted than needed.
@@ -14,6 +13,7 @@ phrases may share a bit, and then some more are counted than needed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ LEAST_COUNT = 100
 TOP = 2000
 
 #: Share of the documents in the sample, and how far below the matching count a phrase is still proposed.
-SAMPLE, LENIENCE = 0.125, 0.7
+SAMPLE, LENIENCE = 0.125, 0.6
 
 #: Bits of the bitmap of proposed phrases (16 MiB), which every task holds.
 BITS = 1 << 27
@@ -40,19 +40,10 @@ SLICE_BYTES = 4 << 20
 COUNTED = "lang string, phrase string, words int, place int, occurrences long"
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash, text and piece, all words with a space behind each, and where each starts there."""
-    data, offsets = utf8(texts)
-    data = lower_ascii(data)
-    stop = np.isin(data, np.frombuffer(b".,;:!?\x0a\x0b\x0c\x0d", np.uint8))
-    gap = stop | (data == 32) | (data == 9)
-    hashes, starts, first = word_hashes(data, offsets, gap)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    lengths = np.add.reduceat(~gap, starts, dtype=np.int64) if len(starts) else starts
-    places = np.r_[0, np.cumsum(lengths + 1)]
-    spaced = np.full(places[-1], 32, np.uint8)
-    spaced[blocks.ranges(places[:-1], lengths)] = data[~gap]
-    return hashes, text, np.cumsum(stop)[starts] + text, spaced, places
+STOPS = np.zeros(256, bool)
+STOPS[list(b".,;:!?\x0a\x0b\x0c\x0d")] = True
+GAPS = STOPS.copy()
+GAPS[list(b" \t")] = True
 
 
 def _among(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -64,48 +55,94 @@ def _neighbours(chosen: np.ndarray) -> np.ndarray:
     return chosen[:-1] & chosen[1:]
 
 
+class Words:
+    """The words of a slice of texts: hashes, the texts and pieces they are in, and on demand their letters and numbers."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = utf8(texts)
+        self.data = lower_ascii(data)
+        stop = STOPS[data]
+        self.hashes, self.first_bytes, first = word_hashes(self.data, offsets, GAPS[data])
+        self.text = np.repeat(np.arange(len(texts)), np.diff(first))
+        self.piece = np.cumsum(stop)[self.first_bytes] + self.text
+
+    @cached_property
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words with a space behind each, and where each starts there."""
+        letter = ~GAPS[self.data]
+        lengths = np.add.reduceat(letter, self.first_bytes, dtype=np.int64)
+        starts = np.r_[0, np.cumsum(lengths + 1)]
+        whole = np.full(starts[-1], 32, np.uint8)
+        whole[blocks.ranges(starts[:-1], lengths)] = self.data[letter]
+        return whole, starts
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """A number for each word, the same for equal words."""
+        whole, starts = self.spaced
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(whole)])
+        return words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def phrases(self, at: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that begin at some words."""
+        whole, starts = self.spaced
+        sizes = starts[at + length] - 1 - starts[at]
+        return pa.Array.from_buffers(pa.string(), len(at), [
+            None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.py_buffer(whole[blocks.ranges(starts[at], sizes)])])
+
+
 def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Rows of :data:`COUNTED` for one slice of texts, and one with an empty phrase for each language's words.
 
-    A phrase counts if all shorter phrases in it are ``proposed``, unless all
-    were ``before`` as well. Without ``proposed``, it counts if the slice has
-    them and the phrase itself at least twice.
+    A phrase counts if all shorter phrases in it are ``proposed``. With
+    ``before``, those counted then are left out, and shorter phrases that are
+    counted now may turn out frequent, so they are as good as proposed. Without
+    ``proposed``, a phrase counts if the slice has its parts at least twice.
     """
-    hashes, text, piece, spaced, starts = _words(part.column("text"))
-    langs = part.column("lang").dictionary_encode()
-    lang = langs.indices.to_numpy(zero_copy_only=False)[text]
-    words = pa.Array.from_buffers(pa.large_binary(), len(hashes), [None, pa.py_buffer(starts), pa.py_buffer(spaced)]).dictionary_encode()
-    word = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    live, known = np.ones(len(hashes), bool), np.full(len(hashes), before is not None)
-    code = lang.astype(np.int64)
+    words, langs = Words(part.column("text")), part.column("lang").dictionary_encode()
+    if not len(words.hashes):
+        return
+    lang = langs.indices.to_numpy(zero_copy_only=False)[words.text].astype(np.int64)
     if proposed is not None and before is None:
         which, totals = np.unique(lang, return_counts=True)
         yield _rows(langs, which, pa.array([""] * len(which), pa.string()), 0, np.zeros(len(which)), totals)
+    live, known = np.ones(len(lang), bool), np.full(len(lang), before is not None)
+    # Numbers of the phrases that are one word shorter, kept while every phrase is counted.
+    shorter = lang
     for length in range(1, LONGEST + 1):
-        at = np.flatnonzero(live)
-        if not len(at):
+        at = np.flatnonzero(live & ~known)
+        if len(at):
+            code, steps = (shorter[at], [length - 1]) if before is None else (lang[at], range(length))
+            for step in steps:
+                _, first, code, count = np.unique(code * len(lang) + words.numbers[at + step],
+                                                  return_index=True, return_inverse=True, return_counts=True)
+            shown = at[first]
+            places = _places(words.hashes, length)
+            yield _rows(langs, lang[shown], words.phrases(shown, length), length, places[shown], count)
+        elif before is None:
+            return
+        if length == LONGEST:
             return
-        _, first, group, count = np.unique(code[at] * len(words.dictionary) + word[at + length - 1],
-                                           return_index=True, return_inverse=True, return_counts=True)
-        code = np.zeros(len(live), np.int64)
-        code[at] = group
-        places = (joined(hashes, length) >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
-        shown = at[first]
-        wanted = count > 1 if proposed is None else ~known[shown]
-        shown = shown[wanted]
-        sizes = starts[shown + length] - 1 - starts[shown]
-        phrases = pa.Array.from_buffers(pa.string(), len(shown), [
-            None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.py_buffer(spaced[blocks.ranges(starts[shown], sizes)])])
-        yield _rows(langs, lang[shown], phrases, length, places[shown], count[wanted])
+        if before is None:
+            shorter = np.zeros(len(live), np.int64)
+            shorter[at] = code
         if proposed is None:
-            live[at] = count[group] > 1
+            live[at] = count[code] > 1
         else:
-            live &= _among(proposed, places)
-        if before is not None:
-            known &= _among(before, places)
-        live, known, code = _neighbours(live), _neighbours(known), code[:-1]
+            places = _places(words.hashes, length)
+            if before is None:
+                live &= _among(proposed, places)
+            else:
+                live &= _among(proposed, places) | ~known
+                known &= _among(before, places)
+        live, known, shorter = _neighbours(live), _neighbours(known), shorter[:-1]
         if length == 1:
-            live &= piece[:-1] == piece[1:]
+            live &= words.piece[:-1] == words.piece[1:]
+
+
+def _places(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The bits of the phrases of ``length`` words from each word on."""
+    return (joined(hashes, length) >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
 
 
 def _rows(langs: pa.DictionaryArray, lang: np.ndarray, phrases: pa.Array, words: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -139,19 +176,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
         return rows.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "words", "place").agg(F.sum("occurrences").alias("occurrences"))
 
+    frequent = (F.col("occurrences") >= least) | (F.col("words") == 0)
     sampled = counted(texts.sample(SAMPLE, seed=1))
-    before, proposed = None, _bitmap(sampled.where(F.col("occurrences") >= LENIENCE * SAMPLE * least))
-    found = []
-    while True:
-        found.append(materialize(counted(texts, proposed, before).where((F.col("occurrences") >= least) | (F.col("words") == 0)), "phrases"))
-        missed = proposed | _bitmap(found[-1].where(F.col("words").between(1, LONGEST - 1)))
-        if np.array_equal(missed, proposed):
-            break
-        before, proposed = proposed, missed
-    whole = found[0]
-    for more in found[1:]:
-        whole = whole.union(more)
-    return whole.drop("place")
+    proposed = _bitmap(sampled.where(F.col("occurrences") >= LENIENCE * SAMPLE * least))
+    found = materialize(counted(texts, proposed).where(frequent), "phrases")
+    every = proposed | _bitmap(found.where(F.col("words").between(1, LONGEST - 1)))
+    if not np.array_equal(every, proposed):
+        found = found.union(counted(texts, every, proposed).where(frequent))
+    return found.drop("place")
 
 
 def _part(phrase: str, start: Column | int, length: Column | int) -> Column:
