@@ -143,3 +143,15 @@ def _clock_text(text: str) -> str:
     if not (0 <= h <= 23 and 0 <= m <= 59 and 0 <= s <= 59):
         raise ValueError(f"invalid clock time {text!r}")
     return f"{h:02d}:{m:02d}:{s:02d}"
+
+
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours from the start of 1970 to the hour of a ``timestamp_ntz``."""
+    c = as_column(ts)
+    return F.date_diff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(c)
+
+
+def from_hour_number(number: Column | str) -> Column:
+    """The start of an hour given by :func:`hour_number`."""
+    c = as_column(number).cast("int")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), c)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def city_dimension(city_attributes: DataFrame) -> DataFrame:
     """One row per city: ``city, country, latitude, longitude``.
 
@@ -42,6 +43,24 @@ def enrich_country(facts: DataFrame, cities: DataFrame, city_col: str = "city",
     return joined.drop("__dim_city")
 
 
+#: Parts that the rows of one key are dealt into when they meet a lookup.
+SPREAD_PARTS = 32
+
+
+def spread_lookup(df: DataFrame, key: Column, lookup: DataFrame, how: str = "left", spread_by: str = "datetime") -> DataFrame:
+    """Join a lookup (its first column is the key) to rows of which one key may hold a large share.
+
+    Rows join on the key and a small number drawn from ``spread_by``, with
+    each lookup row there once per number, so no task gets all rows of a key.
+    The key column of the lookup is dropped.
+    """
+    name, *values = lookup.columns
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD_PARTS - 1)))
+    spread = lookup.select(F.col(name).alias("__key"), *values, parts.alias("__part"))
+    part = F.pmod(F.hash(df[spread_by]), F.lit(SPREAD_PARTS))
+    return df.join(spread, (key == spread["__key"]) & (part == spread["__part"]), how).drop("__key", "__part")
+
+
 def combine_side_by_side(frames: list[DataFrame], keys: list[str], how: str = "left") -> DataFrame:
     """Put results that share ``keys`` side by side.
 

@@ -39,13 +39,14 @@ def readings_unknown_city(rows: DataFrame, cities: DataFrame, ts_col: str = "dat
     (earliest and latest valid time, null if none).
     """
     dim = cities.select(F.col("city").alias("__dim_city"))
-    unknown = rows.join(dim, rows["city"] == dim["__dim_city"], "left_anti")
     ts = parse_reading_time(ts_col)
-    return unknown.groupBy("city").agg(
+    # Summarised first, so that a city's rows never meet in one task.
+    found = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min(ts).alias("first_datetime"),
         F.max(ts).alias("last_datetime"),
     )
+    return found.join(dim, found["city"] == dim["__dim_city"], "left_anti")
 
 
 def cities_without_readings(cities: DataFrame, reading_cities: DataFrame) -> DataFrame:

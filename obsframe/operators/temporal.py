@@ -19,6 +19,7 @@ from obsframe.functions.timestamps import (
     utc_date,
 )
 from obsframe.functions.weather import season_months
+from obsframe.operators.joins import spread_lookup
 
 
 def derive_date(df: DataFrame, ts_col: str = "datetime", date_col: str = "date") -> DataFrame:
@@ -49,23 +50,15 @@ def filter_months(df: DataFrame, season, date_col: str = "date") -> DataFrame:
     return df.where(F.month(F.col(date_col)).isin(*months))
 
 
-#: Parts that the readings of one city are dealt into when they meet its zone.
-ZONE_PARTS = 32
-
-
 def attach_zone(df: DataFrame, zones: DataFrame, city_col: str = "city",
                 zone_col: str = "timezone", how: str = "left", spread_by: str = "datetime") -> DataFrame:
     """Attach each row's zone by exact city text; ``zones`` has ``city, timezone``.
 
-    A city may hold a large share of all rows, so rows join on the city and a
-    small number drawn from ``spread_by``, with each zone row there once per
-    number. No task gets a whole city, and an aggregation that follows
-    summarises the rows before it brings a city together.
+    A city may hold a large share of all rows, so they are spread over tasks;
+    an aggregation that follows summarises the rows before it brings a city
+    together.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(ZONE_PARTS - 1)))
-    z = zones.select(F.col("city").alias("__zone_city"), F.col("timezone").alias(zone_col), parts.alias("__zone_part"))
-    part = F.pmod(F.hash(df[spread_by]), F.lit(ZONE_PARTS))
-    return df.join(z, (df[city_col] == z["__zone_city"]) & (part == z["__zone_part"]), how).drop("__zone_city", "__zone_part")
+    return spread_lookup(df, df[city_col], zones.select("city", F.col("timezone").alias(zone_col)), how, spread_by)
 
 
 def to_local_time(df: DataFrame, ts_col: str = "datetime", zone_col: str = "timezone",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import month_start, period_start
+from obsframe.operators.joins import spread_lookup
 from obsframe.operators.shape import unpivot_wide
 from obsframe.operators.stats import merged_stats, period_stats, pooled_stats, reading_sums
 from obsframe.plans.common import WeatherData, log_preview, weather_data
@@ -108,8 +109,15 @@ def city_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country and UTC hour: humidity statistics."""
-    return merged_stats(country_sums(spark, data_dir, "hour", ["humidity"]), ["country", "hour"], ["humidity"])
+    """Per country and UTC hour: humidity statistics.
+
+    Most cities have one reading an hour, so sums per city would save nothing:
+    the readings meet their countries first and are shuffled once.
+    """
+    wd = weather_data(spark, data_dir)
+    readings = wd.valid("humidity")
+    placed = spread_lookup(readings, readings["city"], wd.cities.select("city", "country"))
+    return period_stats(placed, ["country"], "humidity", "hour")
 
 
 def period_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:

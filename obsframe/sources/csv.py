@@ -7,11 +7,14 @@ it does not exist; neither skips any data line.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.operators.shape import unpivot_wide
-
 #: Text that stands for a missing value in delivered CSV files.
 CSV_NULL_TEXT = "NULL"
 
@@ -23,16 +26,15 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header, taking names from it and types by inference.
 
     Empty fields and the text ``NULL`` become null; ``NaN`` in a numeric
-    column stays NaN. Outer spaces of text fields are kept. A column holding
-    any text that is not a valid time or number is inferred as a string.
+    column stays NaN. Outer spaces of text fields are kept. Times and dates
+    stay the text that the file has, so a column's type does not depend on
+    whether one of its times is malformed.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("nullValue", CSV_NULL_TEXT)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    reader = spark.read.option("header", True).option("nullValue", CSV_NULL_TEXT).option("mode", "PERMISSIVE")
+    found = reader.option("inferSchema", True).csv(path).schema
+    times = (T.TimestampType, T.TimestampNTZType, T.DateType)
+    return reader.option("inferSchema", False).schema(T.StructType([
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, times) else f.dataType) for f in found])).csv(path)
 
 
 def reading_csv_schema(measure: str, value_type: T.DataType = T.DoubleType()) -> T.StructType:
@@ -73,12 +75,46 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
-def read_wide_readings(spark: SparkSession, path: str, measure: str, value_type: T.DataType) -> DataFrame:
-    """Readings from CSV with a ``datetime`` column and one column per city, as ``datetime, city`` and the measure.
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header lines; only first lines are read."""
+    files = sorted(unquote(file) for file in spark.read.text(path).inputFiles())
+    if not files:
+        raise FileNotFoundError(f"no files under {path}")
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(name or "" for name in spark.read.csv(file).first() or ())
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(8) as threads:
+        for file, names in zip(files, threads.map(header, files)):
+            found.setdefault(names, []).append(file)
+    return found
+
+
+def read_wide_readings(spark: SparkSession, path: str, measure: str, value_type: T.DataType,
+                       time_col: str = "datetime") -> DataFrame:
+    """Readings from CSV with a time column and one column per city, as ``datetime, city`` and the measure.
 
-    Times stay text, for the same checks as readings from other files. Empty
-    fields and ``NULL`` are null readings; any other text where a number is
-    due is an error.
+    Cities may be spread over several files: each file's columns are named by
+    its own header, exactly as written there. Times stay text, for the same
+    checks as readings from other files. Empty fields and ``NULL`` are null
+    readings; any other text where a number is due is an error, as is a file
+    without the time column.
     """
-    wide = spark.read.option("header", True).option("nullValue", CSV_NULL_TEXT).csv(path)
-    return unpivot_wide(wide, ["datetime"], "city", measure, value_type=value_type)
+    parts = []
+    for names, files in _headers(spark, path).items():
+        if time_col not in names:
+            raise ValueError(f"{files[0]} has no column {time_col}")
+        # By position, since names may differ in case only.
+        fields = [f"c{at}" for at in range(len(names))]
+        wide = (spark.read.schema(", ".join(f"{field} string" for field in fields))
+                .option("header", True).option("nullValue", CSV_NULL_TEXT).csv(files))
+        time = names.index(time_col)
+        cities = [(name, field) for at, (name, field) in enumerate(zip(names, fields)) if at != time]
+        if cities:
+            cells = F.posexplode(F.array(*[F.col(field) for _, field in cities])).alias("at", "cell")
+            parts.append(wide.select(F.col(fields[time]).alias("datetime"), cells).select(
+                "datetime", F.get(F.lit([name for name, _ in cities]), F.col("at")).alias("city"), F.col("cell").cast(value_type).alias(measure)))
+    if not parts:
+        raise ValueError(f"no city columns under {path}")
+    return reduce(DataFrame.union, parts)

@@ -65,9 +65,7 @@ def reading_schema(measure: str) -> T.StructType:
 
 def read_raw_readings(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
     """One reading file as stored: ``datetime`` text, ``city`` text and the raw value."""
-    return spark.read.schema(reading_schema(measure)).parquet(
-        table_path(data_dir, READING_FILES[measure])
-    )
+    return read_table(spark, table_path(data_dir, READING_FILES[measure]), reading_schema(measure))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:

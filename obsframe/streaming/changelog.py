@@ -123,10 +123,12 @@ class ChangeLog:
         """Every recorded change, with its ``batch`` number."""
         return self._changes(spark)
 
-    def current(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, where: Column | None = None, only: DataFrame | None = None) -> DataFrame:
         """The latest version of each key still present, without bookkeeping columns.
 
         ``where`` filters rows before versions are compared; filters on the
-        partition columns prune whole folders.
+        partition columns prune whole folders. With ``only``, rows whose
+        values are not among its rows are left out as early.
         """
-        return self._latest(self._versions(spark, where=where))
+        versions = self._versions(spark, where=where)
+        return self._latest(versions if only is None else versions.join(only, only.columns, "left_semi"))

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from obsframe.functions.columns import nan_to_null
 from obsframe.functions.timestamps import (
@@ -33,13 +34,14 @@ from obsframe.functions.timestamps import (
     utc_date,
 )
 from obsframe.functions.weather import SPRING_MONTHS, is_clear, is_not_clear
-from obsframe.operators.joins import city_dimension, enrich_country
+from obsframe.operators.joins import city_dimension, enrich_country, spread_lookup
 from obsframe.operators.stats import stat_columns
 from obsframe.sources.scratch import fresh_work_dir
 from obsframe.sources.tables import (
     CITY_ATTRIBUTES_SCHEMA,
     NUMERIC_MEASURES,
     READING_FILES,
+    read_table,
     reading_schema,
     table_path,
 )
@@ -73,8 +75,14 @@ def reading_stream(spark: SparkSession, source: str, measure: str,
     """Stream of raw reading rows from a Parquet table that grows by new files.
 
     ``source`` is a folder of part files, a single file, or a pattern of such
-    paths.
+    paths. A column that the files there at the start lack is an error.
     """
+    try:
+        read_table(spark, source, reading_schema(measure))
+    except AnalysisException as error:
+        # A stream may start before its first file arrives.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     reader = spark.readStream.schema(reading_schema(measure))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -95,8 +103,7 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict) -> DataStreamWriter:
 
 
 def _cities(spark: SparkSession, city_attributes_path: str) -> DataFrame:
-    attrs = spark.read.schema(CITY_ATTRIBUTES_SCHEMA).parquet(city_attributes_path)
-    return city_dimension(attrs)
+    return city_dimension(read_table(spark, city_attributes_path, CITY_ATTRIBUTES_SCHEMA))
 
 
 # Stateless jobs ---------------------------------------------------------------
@@ -206,11 +213,10 @@ def start_monthly_clear_days(spark: SparkSession, source: str, out_dir: str, che
             touched = [r[0] for r in changed.select("month_id").distinct().collect()]
             if not touched:
                 return
-            days = daily_log.current(batch.sparkSession, F.col("month_id").isin(*touched))
             keys = changed.select("month_id", "city").distinct()
+            days = daily_log.current(batch.sparkSession, F.col("month_id").isin(*touched), keys)
             recount = (
-                days.join(keys, ["month_id", "city"], "left_semi")
-                .groupBy("month_id", "city")
+                days.groupBy("month_id", "city")
                 .agg(F.count_if(F.col("clear_weather_hours") > F.col("not_clear_weather_hours")).alias("clear_days"))
             )
             present = None if min_days is None else F.col("clear_days") >= F.lit(min_days)
@@ -229,7 +235,7 @@ def start_country_temperature_monthly(spark: SparkSession, source: str, city_att
     """Keep monthly temperature statistics per country current as readings arrive."""
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
-    rows = enrich_country(valid, _cities(spark, city_attributes_path))
+    rows = spread_lookup(valid, valid["city"], _cities(spark, city_attributes_path).select("city", "country"))
     stats = rows.groupBy("country", month_start("datetime").alias("month")).agg(
         *stat_columns(F.col("temperature"), "temperature"), F.count("temperature").alias("readings")
     )

@@ -99,7 +99,6 @@ BY_COUNTRY = {
     "full": statistics.combine_stats_full,
     "preview": statistics.preview_rows,
     "local": statistics.country_stats_local_monthly,
-    "hourly": statistics.period_stats_hourly,
     "cities": statistics.approx_reporting_cities,
 }
 
@@ -115,3 +114,10 @@ def test_readings_are_summed_before_they_meet_the_country(spark, sf_small, name)
     plan = BY_COUNTRY[name](spark, sf_small)._jdf.queryExecution().optimizedPlan()
     with_country = [left.toString() for left, right in _joins(plan) if "Country#" in right.toString()]
     assert with_country and all("Aggregate [" in left for left in with_country)
+
+
+def test_hourly_readings_are_shuffled_once(spark, sf_small):
+    """They meet the country spread over tasks, since sums per city and hour would be as many rows."""
+    plan = statistics.period_stats_hourly(spark, sf_small)._jdf.queryExecution().optimizedPlan()
+    assert any("pmod(hash(datetime" in join for join in plan.toString().splitlines() if "Join" in join)
+    assert plan.toString().count("Aggregate [country") == 1

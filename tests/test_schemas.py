@@ -47,6 +47,8 @@ EXPECTED = [
     ("quality", "repeated_readings_report", "struct<source:string,datetime:timestamp_ntz,city:string,copies:bigint,distinct_values:bigint,conflicting:boolean>"),
     ("quality", "reporting_cities", "struct<city:string,country:string,latitude:double,longitude:double>"),
     ("quality", "unknown_descriptions", "struct<weather_description:string,readings:bigint,cities:bigint>"),
+    ("repair", "fill_missing_hours", "struct<city:string,hour:timestamp_ntz,humidity:double,pressure:double,temperature:double,humidity_filled:boolean,pressure_filled:boolean,temperature_filled:boolean>"),
+    ("repair", "repair_reading_texts", "struct<source:string,datetime:string,city:string,value:double,weather_description:string>"),
     ("seasonal", "diurnal_temperature_profile", "struct<city:string,local_hour:int,mean_temperature:double,readings:bigint>"),
     ("seasonal", "local_daily_temperature_range", "struct<city:string,local_date:date,min_temperature:double,max_temperature:double,daily_range:double,readings:bigint>"),
     ("seasonal", "midday_temperature_monthly", "struct<city:string,local_month:date,mean_temperature:double,readings:bigint>"),

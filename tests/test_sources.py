@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import DoubleType
 
-from obsframe.sources.csv import read_csv, read_csv_typed, reading_csv_schema
+from obsframe.sources.csv import read_csv, read_csv_typed, read_wide_readings, reading_csv_schema
 from obsframe.sources.tables import READING_FILES, read_raw_readings
 
 
@@ -50,3 +51,22 @@ def test_missing_path_fails(spark, tmp_path):
 def test_parquet_readers_declare_schema(spark, sf_small, measure):
     df = read_raw_readings(spark, sf_small, measure)
     assert df.columns == ["datetime", "city", measure]
+
+
+def test_csv_times_stay_text(spark, tmp_path):
+    rows = read_csv(spark, _write(tmp_path / "t.csv", "datetime,city,humidity,day\n2017-01-01 00:00:00,Oslo,7,2017-01-01\n"))
+    assert rows.dtypes[0] == ("datetime", "string") and rows.first().datetime == "2017-01-01 00:00:00" and rows.first().day == "2017-01-01"
+
+
+def test_wide_files_with_different_cities(spark, tmp_path):
+    folder = tmp_path / "wide 1%"
+    folder.mkdir()
+    _write(folder / "a.csv", 'datetime,Aa,"B, b"\n2017-01-01 00:00:00,1,NULL\n')
+    _write(folder / "b.csv", "Cc,datetime,aa\n3,2017-01-01 00:00:00,4\n,nope,5\n")
+    rows = read_wide_readings(spark, str(folder), "humidity", DoubleType()).collect()
+    assert sorted((r.datetime, r.city, r.humidity or 0) for r in rows) == [
+        ("2017-01-01 00:00:00", "Aa", 1), ("2017-01-01 00:00:00", "B, b", 0), ("2017-01-01 00:00:00", "Cc", 3),
+        ("2017-01-01 00:00:00", "aa", 4), ("nope", "Cc", 0), ("nope", "aa", 5)]
+    _write(folder / "c.csv", "time,Dd\n2017-01-01 00:00:00,1\n")
+    with pytest.raises(ValueError, match="no column datetime"):
+        read_wide_readings(spark, str(folder), "humidity", DoubleType())

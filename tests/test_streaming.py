@@ -137,3 +137,9 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf_odd, tmp_path, name, t
     got = log.current(spark) if log else spark.read.parquet(out)
     wanted = getattr(jobs, name)(spark, sf_odd).columns
     assert_same_rows(got.select(*wanted), statement, sf_odd)
+
+
+def test_a_renamed_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("2017-01-01 00:00:00", "Oslo", 1.0)], "datetime string, city string, temp double").write.parquet(str(tmp_path / "in"))
+    with pytest.raises(ValueError, match="no column temperature"):
+        jobs.reading_stream(spark, str(tmp_path / "in"), "temperature")
