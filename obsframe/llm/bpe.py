@@ -201,6 +201,18 @@ class ByteBpe:
         for units in cut:
             yield list(chain.from_iterable(map(self.known.__getitem__, units)))
 
+    def round_trips(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each text's ids in decimal, joined by spaces, and the bytes that the ids decode to.
+
+        Ids stand for the same bytes wherever they are, so each distinct unit is written and decoded once.
+        """
+        cut = [self.units(text) for text in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        both = {unit: (" ".join(map(str, ids)), self.decode(ids)) for unit in set(chain.from_iterable(cut)) if (ids := self.known[unit])}
+        for units in cut:
+            found = [both[unit] for unit in units if unit in both]
+            yield " ".join([written for written, _ in found]), b"".join([decoded for _, decoded in found])
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -254,13 +266,12 @@ def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        decimal = {rank: str(rank) for rank in codec.tokens}
         for part in slices(batches, max_bytes=TOGETHER):
             counts, ids_sha, bytes_sha = [], [], []
-            for ids in codec.encode(part.column("text").to_pylist()):
-                counts.append(len(ids))
-                ids_sha.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                bytes_sha.append(hashlib.sha256(codec.decode(ids)).hexdigest())
+            for written, decoded_text in codec.round_trips(part.column("text").to_pylist()):
+                counts.append(written.count(" ") + bool(written))
+                ids_sha.append(hashlib.sha256(written.encode()).hexdigest())
+                bytes_sha.append(hashlib.sha256(decoded_text).hexdigest())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
                 "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(bytes_sha, pa.string()),

@@ -15,7 +15,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from obsframe.llm.text import read_documents, slices, with_texts
+from obsframe.llm.blocks import ranges
+from obsframe.llm.text import numbered_words, read_documents, slices, utf8, with_texts, word_bounds
 from obsframe.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -32,10 +32,39 @@ END = 1
 
 DIMENSIONS, LEVELS = 4, 12
 
+#: Text encoded together; the more there is, the less often a word comes up again.
+TOGETHER = 4 << 20
+
 #: Characters of distinct words after which a worker starts a new memory; the last one is kept beside it.
 REMEMBERED = 4_000_000
 
 
+#: Bytes by kind: white space, letters (and any byte beyond ASCII), digits, marks.
+KINDS = np.full(256, 3, np.uint8)
+KINDS[[*range(9, 14), 32]], KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]], KINDS[48:58] = 0, 1, 2
+
+#: Bytes of words that only the tokenizer may cut: apostrophes, and characters that may not be letters.
+UNSURE = np.zeros(256, bool)
+UNSURE[[39, 0xC2, *range(0xCA, 256)]] = True
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut words, given by their bounds, where letters, digits and marks meet, as the tokenizer does."""
+    if not len(starts):
+        return starts, ends
+    kinds, unsure = KINDS[data], UNSURE[data]
+    # The signs for times and divided by lie among the accented letters.
+    unsure[:-1] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+    so_far = np.r_[0, np.cumsum(unsure)]
+    cut = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)) + 1
+    word = np.searchsorted(starts, cut, side="right") - 1
+    inside = (word >= 0) & (cut > starts[word]) & (cut < ends[word]) & (so_far[ends[word]] == so_far[starts[word]])
+    first = np.sort(np.r_[starts, cut[inside]])
+    last = np.r_[first[1:], len(data)]
+    last[np.r_[np.searchsorted(first, starts[1:]) - 1, len(first) - 1]] = ends
+    return first, last
+
+
 class WordTokenizer:
     """Ids of texts under a tokenizer that drops white space, encoding each distinct word once.
 
@@ -51,38 +80,45 @@ class WordTokenizer:
         self.letters = {b: b if b in printed else next(rest) for b in range(256)}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.cores: dict[str, bytes] = {}
         self.held = 0
 
-    def _core(self, word: str) -> bytes:
-        """Ids of letters alone, or of one mark."""
-        ids = self.cores.get(word)
-        if ids is None:
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = self.cores[word] = array("H", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        return ids
+    def _ids(self, piece: str) -> bytes:
+        """Ids of a piece in lower case; runs of letters, of marks and single digits need only the model."""
+        if piece.isalpha() or piece.isascii() and "'" not in piece and not any(map(str.isalnum, piece[1:])):
+            letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+            return array("H", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    @staticmethod
+    def _lower(text: str) -> str:
         # The tokenizer lower-cases letter by letter, so a sigma that ends a word gets no form of its own.
-        plain = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
-        if plain.isalpha():
-            return self._core(plain)
-        if plain[:-1].isalpha() and plain[-1] in ".,;:!?":
-            return self._core(plain[:-1]) + self._core(plain[-1])
-        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, without special tokens around it."""
+        """Ids of each text, without special tokens around it.
+
+        Only distinct pieces are looked at one by one; their ids are then
+        spread over the texts as arrays.
+        """
         if self.held > REMEMBERED:
-            self.known, self.older, self.cores, self.held = {}, self.known, {}, 0
+            self.known, self.older, self.held = {}, self.known, 0
         # Other white space stays inside a word, which the tokenizer then cuts itself.
-        cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(cut)) - self.known.keys()
-        self.held += sum(map(len, new))
-        for word in new:
-            self.known[word] = self.older[word] if word in self.older else self._word(word) if word else b""
-        for words in cut:
-            yield b"".join(map(self.known.__getitem__, words))
+        data, offsets = utf8(pa.array(map(self._lower, texts), pa.large_string()))
+        starts, ends = _pieces(data, *word_bounds(data, offsets))
+        numbers, words = numbered_words(data, starts, ends)
+        found = []
+        for word in words:
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.known[word] = self.older.get(word) or self._ids(word)
+                self.held += len(word)
+            found.append(ids)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        ids, first, each = np.frombuffer(b"".join(found), np.uint16), np.cumsum(sizes) - sizes, sizes[numbers]
+        spread = ids[ranges(first[numbers], each)]
+        stops = np.r_[0, np.cumsum(each)][np.searchsorted(starts, offsets)]
+        for start, stop in zip(stops[:-1].tolist(), stops[1:].tolist()):
+            yield spread[start:stop].tobytes()
 
 
 def hilbert_keys(points: np.ndarray, levels: int) -> np.ndarray:
@@ -138,7 +174,7 @@ def document_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(definition.value), np.uint16(END).tobytes()
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=TOGETHER):
             ids = [found + end for found in tokenizer.encode(part.column("text").to_pylist())]
             places = hilbert_keys(np.array([curve_place(np.frombuffer(i, np.uint16)) for i in ids]).reshape(-1, DIMENSIONS), LEVELS)
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "place": pa.array(places, pa.int64()),

@@ -114,6 +114,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray | None =
     return np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
 
 
+def numbered_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """For words given by their bounds, a number each, the same for equal words, and the distinct words by number."""
+    lengths = ends - starts
+    places = np.r_[0, np.cumsum(lengths)]
+    letters = np.repeat(starts - places[:-1], lengths) + np.arange(places[-1])
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data[letters])])
+    encoded = words.dictionary_encode()
+    return encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary.to_pylist()
+
+
 def joined(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every ``length`` neighbouring words; the caller drops those that cross texts."""
     count = max(0, len(words) - length + 1)
