@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -97,8 +97,9 @@ class ByteBpe:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()] + [-1], np.int64)
         self.split = regex.compile(PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        # Of each unit the ids, the same in decimal joined by spaces, and the bytes they decode to.
+        self.known: dict[str, tuple[tuple[int, ...], str, bytes]] = {}
+        self.older: dict[str, tuple[tuple[int, ...], str, bytes]] = {}
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank that merging each pair gives, or -1."""
@@ -172,7 +173,8 @@ class ByteBpe:
         fresh = [p for p in set(chain.from_iterable(split)) if p not in self.ranks]
         ids = dict(zip(fresh, self.merge(fresh)))
         for unit, pieces in zip(new, split):
-            self.known[unit] = tuple(chain.from_iterable(ids[p] if p in ids else (self.ranks[p],) for p in pieces))
+            whole = tuple(chain.from_iterable([ids[p] if p in ids else (self.ranks[p],) for p in pieces]))
+            self.known[unit] = whole, " ".join(map(str, whole)), self.decode(whole)
 
     @staticmethod
     def units(text: str) -> list[str]:
@@ -199,7 +201,7 @@ class ByteBpe:
         cut = [self.units(text) for text in texts]
         self._learn(set(chain.from_iterable(cut)))
         for units in cut:
-            yield list(chain.from_iterable(map(self.known.__getitem__, units)))
+            yield list(chain.from_iterable([self.known[unit][0] for unit in units]))
 
     def round_trips(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each text's ids in decimal, joined by spaces, and the bytes that the ids decode to.
@@ -208,12 +210,11 @@ class ByteBpe:
         """
         cut = [self.units(text) for text in texts]
         self._learn(set(chain.from_iterable(cut)))
-        both = {unit: (" ".join(map(str, ids)), self.decode(ids)) for unit in set(chain.from_iterable(cut)) if (ids := self.known[unit])}
         for units in cut:
-            found = [both[unit] for unit in units if unit in both]
-            yield " ".join([written for written, _ in found]), b"".join([decoded for _, decoded in found])
+            found = list(map(self.known.__getitem__, units))
+            yield " ".join([written for _, written, _ in found]), b"".join([decoded for _, _, decoded in found])
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 

@@ -102,8 +102,9 @@ class WordTokenizer:
         """
         if self.held > REMEMBERED:
             self.known, self.older, self.held = {}, self.known, 0
-        # Other white space stays inside a word, which the tokenizer then cuts itself.
-        data, offsets = utf8(pa.array(map(self._lower, texts), pa.large_string()))
+        # A text that may hold the name of a special token is left to the tokenizer.
+        whole = {at: self.tokenizer.encode(text, add_special_tokens=False).ids for at, text in enumerate(texts) if "<|" in text}
+        data, offsets = utf8(pa.array(["" if at in whole else self._lower(text) for at, text in enumerate(texts)], pa.large_string()))
         starts, ends = _pieces(data, *word_bounds(data, offsets))
         numbers, words = numbered_words(data, starts, ends)
         found = []
@@ -117,8 +118,8 @@ class WordTokenizer:
         ids, first, each = np.frombuffer(b"".join(found), np.uint16), np.cumsum(sizes) - sizes, sizes[numbers]
         spread = ids[ranges(first[numbers], each)]
         stops = np.r_[0, np.cumsum(each)][np.searchsorted(starts, offsets)]
-        for start, stop in zip(stops[:-1].tolist(), stops[1:].tolist()):
-            yield spread[start:stop].tobytes()
+        for at, (start, stop) in enumerate(zip(stops[:-1].tolist(), stops[1:].tolist())):
+            yield array("H", whole[at]).tobytes() if at in whole else spread[start:stop].tobytes()
 
 
 def hilbert_keys(points: np.ndarray, levels: int) -> np.ndarray:

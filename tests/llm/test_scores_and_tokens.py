@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -46,6 +47,17 @@ def test_encoded_texts_decode_to_themselves(odd_docs, odd_texts):
     assert {i: got[i] for i in odd_texts} == {i: (t or "").encode() for i, t in odd_texts.items()}
 
 
+def test_round_trip_digests(odd_docs, odd_texts):
+    """Digests of the library's ids and of the text's own bytes."""
+    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, bpe.load_ranks().splitlines())}
+    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    got = {r.doc_id: r for r in bpe.round_trip(odd_docs).collect()}
+    for i, text in odd_texts.items():
+        ids = library.encode_ordinary(text or "")
+        assert (got[i].n_tokens, got[i].ids_sha256, got[i].decoded_sha256) == (
+            len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(cells, 3)
