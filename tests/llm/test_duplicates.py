@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from obsframe.llm import blocks
 from obsframe.llm.components import components
 from obsframe.llm.exact_dedup import exact_duplicates
 from obsframe.llm.near_duplicates import near_duplicates
-from obsframe.llm.passages import chains, common_words, repeated_passages
+from obsframe.llm.passages import chains, follow, repeated_passages
 from obsframe.llm.repeated_text import without_repeats
 
 import numpy as np
 
+from tests.llm.conftest import prose
+
 
 def _lower(text: str | None) -> bytes:
     return (text or "").encode().lower()
@@ -88,8 +91,39 @@ def test_chains_skip_what_is_out_of_order():
     assert (0, 4) in chains(places, there)
 
 
-def test_common_words_is_the_longest_common_subsequence():
-    assert common_words(np.array([1, 2, 3, 4, 2]), np.array([2, 4, 3, 2, 9])) == 3
+def test_following_over_edits():
+    left = np.arange(100, 160)
+    right = np.r_[left[:10], [1, 2], left[11:30], left[33:50], [7], left[51:]]
+    assert follow(left, right) == (60, 58, 55)
+    assert follow(left, np.r_[left[:20], np.arange(50)]) == (20, 20, 20)
+    same = np.arange(1_000_000)
+    assert follow(same, same) == (1_000_000,) * 3 and follow(same[:0], same) == (0, 0, 0)
+
+
+def test_a_passage_is_found_though_others_quote_its_halves(spark):
+    passage = prose(70, 76).split()
+    texts = [prose(71, 40) + " " + " ".join(passage[:38]), " ".join(passage[38:]) + " " + prose(72, 40)]
+    texts += [" ".join([prose(seed, 30), *passage, prose(seed + 1, 30)]) for seed in (73, 75)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert any((r.doc_id, r.start, r.n_words, r.other_id) == (3, 30, 76, 2) for r in found)
+
+
+def test_passages_with_scattered_edits(spark):
+    """Made-up texts in which each of 150 passages comes back with about one word in twelve changed."""
+    draw, rows, planted = random.Random(6), [], {}
+    for i in range(150):
+        passage = prose(1000 + i, draw.randint(50, 90)).split()
+        edited = [w for word in passage for w in draw.choices([[word], ["changed"], [], [word, "added"]], [92, 5, 1, 2])[0]]
+        lead = draw.randint(5, 60)
+        rows += [(i, " ".join([prose(2000 + i, 40), *passage, prose(3000 + i, 20)])),
+                 (500 + i, " ".join([prose(4000 + i, lead), *edited, prose(5000 + i, 30)]))]
+        planted[500 + i] = lead, lead + len(edited)
+    found: dict[int, set] = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect():
+        assert r.other_id == r.doc_id - 500 and 4 * r.matched >= 3 * max(r.n_words, r.other_words)
+        found.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.n_words))
+    covered = sum(len(found.get(i, set()) & set(range(a, b))) for i, (a, b) in planted.items())
+    assert covered >= 0.9 * sum(b - a for a, b in planted.values())
 
 
 def test_empty_tables(no_docs):
