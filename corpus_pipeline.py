@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Every stage takes what the one before it kept, whole, and is written before
-the next one reads it, so a run can be looked at, or taken up again, between
-any two stages.
+the next one reads it. A run that is given a folder keeps its tables there,
+and one that was stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import wraps
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +21,20 @@ from obsframe.llm.packing import pack_documents
 from obsframe.llm.quality import passing
 from obsframe.llm.repeated_text import without_repeats
 from obsframe.llm.text import read_documents
-from obsframe.sources.scratch import materialize
+from obsframe.sources.scratch import finished_tables, fresh_work_dir
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _filtering(stage: Stage) -> Stage:
+    """Hide the names of columns that the stage doesn't use, so that they may be called anything, and restore them."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        used = {"doc_id", "text", "n_chars"}
+        hidden = docs.toDF(*[name if name in used else f"column_{at}" for at, name in enumerate(docs.columns)])
+        return stage(spark, hidden, sf_dir).toDF(*docs.columns)
+
+    return run
 
 
 def _row_key(digest: Column) -> Column:
@@ -30,24 +46,28 @@ def _keep(docs: DataFrame, digest: Column, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` of ``chosen``.
 
     Rows that share ``doc_id`` and text, as after a repeated delivery, can
-    differ in other columns only; the smallest of them stays.
+    differ in other columns only; the first of them in JSON form stays.
     """
-    keyed = docs.select(_row_key(digest).alias("row_key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    others = F.to_json(F.struct(F.lit(0).alias("row"), *[docs[c] for c in docs.columns if c != "text"]))
+    keyed = docs.select(_row_key(digest).alias("row_key"), others.alias("others"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return (keyed.join(chosen.select("row_key"), "row_key", "left_semi")
-            .groupBy("row_key").agg(F.min("row").alias("row")).select("row.*"))
+            .groupBy("row_key").agg(F.min_by("row", "others").alias("row")).select("row.*"))
 
 
+@_filtering
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     return passing(docs)
 
 
+@_filtering
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     lower = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     return _keep(docs, F.sha2(lower, 256), exact_duplicates(docs).where("kept").select(_row_key(F.col("text_sha256")).alias("row_key")))
 
 
+@_filtering
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts, the one with the smallest id."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
@@ -58,6 +78,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _keep(docs, digest, chosen)
 
 
+@_filtering
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less the long strings that earlier ones have; a character cut in half goes too."""
     whole = F.col("kept_bytes").cast("string")
@@ -80,9 +101,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``sf_dir``; the last stage's result."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table of ``sf_dir``; the last stage's result.
+
+    With ``work_dir``, stages that an earlier run finished there are read
+    instead of run again. Without it, the run gets a new folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), work_dir or fresh_work_dir(spark, "pipeline")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        # Each attempt has a folder of its own, so what a stopped one left behind is never read.
+        place = f"{folder.rstrip('/')}/{number}-{name.replace(' ', '-')}"
+        finished = finished_tables(spark, f"{place}/*")
+        if not finished:
+            finished = [f"{place}/{uuid.uuid4().hex}"]
+            stage(spark, docs, sf_dir).write.parquet(finished[0])
+        docs = spark.read.parquet(finished[0])
     return docs

@@ -47,3 +47,10 @@ def materialize(df, name: str = "stage"):
     path = fresh_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a pattern that Spark wrote to the end, which it marks with a ``_SUCCESS`` file."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])

@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from obsframe.sources.scratch import finished_tables
+
 BATCH_COL = "batch"
 PRESENT_COL = "present"
-_SNAPSHOT_DIR = re.compile(r"/upto=(\d+)/")
+_SNAPSHOT_DIR = re.compile(r"/upto=(\d+)$")
 
 
 class ChangeLog:
@@ -74,10 +76,9 @@ class ChangeLog:
         writer.parquet(f"{self.snapshots_path}/upto={int(batch_id)}")
 
     def _finished_snapshots(self, spark: SparkSession) -> list[int]:
-        """Batches whose snapshot was written to its end, which Spark marks with a ``_SUCCESS`` file."""
-        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{self.snapshots_path}/upto=*/_SUCCESS")
-        found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-        return [int(_SNAPSHOT_DIR.search(status.getPath().toString()).group(1)) for status in found or []]
+        """Batches whose snapshot was written to its end."""
+        found = finished_tables(spark, f"{self.snapshots_path}/upto=*")
+        return [int(_SNAPSHOT_DIR.search(path).group(1)) for path in found]
 
     def _changes(self, spark: SparkSession) -> DataFrame:
         """All recorded changes; none before the first batch."""
