@@ -126,8 +126,9 @@ def passes(policy: str) -> Column:
 
 
 def passing(docs: DataFrame, policy: str = "web-1") -> DataFrame:
-    """The rows of ``docs`` that ``policy`` accepts, with their columns as they were."""
-    return rule_ledger(docs).where(passes("base-1") & passes(policy)).select(*docs.columns)
+    """The rows of ``docs`` that ``policy`` accepts, with their columns as they were, whatever their names."""
+    hidden = docs.toDF(*[name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns)])
+    return rule_ledger(hidden).where(passes("base-1") & passes(policy)).select(*hidden.columns).toDF(*docs.columns)
 
 
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:
