@@ -36,7 +36,7 @@ BITS = 1 << 27
 #: Size of one of Spark's bitmap buckets.
 BUCKET_BYTES = 4096
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 COUNTED = "lang string, phrase string, words int, place int, occurrences long"
 
 
