@@ -31,13 +31,13 @@ TOP = 2000
 #: Share of the documents in the sample, and how far below the matching count a phrase is still proposed.
 SAMPLE, LENIENCE = 0.125, 0.6
 
-#: Bits of the bitmap of proposed phrases (16 MiB), which every task holds.
-BITS = 1 << 27
+#: Bits of the bitmap of proposed phrases (4 MiB), which every task holds.
+BITS = 1 << 25
 #: Size of one of Spark's bitmap buckets.
 BUCKET_BYTES = 4096
 
 SLICE_BYTES = 3 << 19
-COUNTED = "lang string, phrase string, words int, place int, occurrences long"
+COUNTED = "lang string, phrase string, occurrences long"
 
 
 STOPS = np.zeros(256, bool)
@@ -105,7 +105,7 @@ def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.
     lang = langs.indices.to_numpy(zero_copy_only=False)[words.text].astype(np.int64)
     if proposed is not None and before is None:
         which, totals = np.unique(lang, return_counts=True)
-        yield _rows(langs, which, pa.array([""] * len(which), pa.string()), 0, np.zeros(len(which)), totals)
+        yield _rows(langs, which, pa.array([""] * len(which), pa.string()), totals)
     live, known = np.ones(len(lang), bool), np.full(len(lang), before is not None)
     # Numbers of the phrases that are one word shorter, kept while every phrase is counted.
     shorter = lang
@@ -117,8 +117,7 @@ def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.
                 _, first, code, count = np.unique(code * len(lang) + words.numbers[at + step],
                                                   return_index=True, return_inverse=True, return_counts=True)
             shown = at[first]
-            places = _places(words.hashes, length)
-            yield _rows(langs, lang[shown], words.phrases(shown, length), length, places[shown], count)
+            yield _rows(langs, lang[shown], words.phrases(shown, length), count)
         elif before is None:
             return
         if length == LONGEST:
@@ -145,17 +144,24 @@ def _places(hashes: np.ndarray, length: int) -> np.ndarray:
     return (joined(hashes, length) >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
 
 
-def _rows(langs: pa.DictionaryArray, lang: np.ndarray, phrases: pa.Array, words: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(langs: pa.DictionaryArray, lang: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "lang": langs.dictionary.take(pa.array(lang)), "phrase": phrases, "words": pa.array(np.full(len(lang), words, np.int32)),
-        "place": pa.array(places.astype(np.int32)), "occurrences": pa.array(counts.astype(np.int64))})
+        "lang": langs.dictionary.take(pa.array(lang)), "phrase": phrases, "occurrences": pa.array(counts.astype(np.int64))})
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The bitmap of the phrases' places; whatever their number, it has :data:`BITS` bits."""
-    place = F.col("place") + 1
-    buckets = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch.column("phrase"))
+            first = np.searchsorted(words.text, np.arange(len(batch) + 1))
+            for length in range(1, LONGEST + 1):
+                found = _places(words.hashes, length)[first[:-1][np.diff(first) == length]]
+                # Spark numbers bits from 1.
+                yield pa.RecordBatch.from_pydict({"bit": pa.array(found + 1)})
+
+    buckets = phrases.select("phrase").mapInArrow(places, "bit long").groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     whole = np.zeros(BITS // 8, np.uint8)
     for bucket, bits in buckets:
         whole[(bucket - 1) * BUCKET_BYTES:bucket * BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
@@ -174,16 +180,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             for part in slices(batches, max_bytes=SLICE_BYTES):
                 yield from phrase_counts(part, proposed, before)
 
-        return rows.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "words", "place").agg(F.sum("occurrences").alias("occurrences"))
+        return rows.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences"))
 
-    frequent = (F.col("occurrences") >= least) | (F.col("words") == 0)
+    frequent = (F.col("occurrences") >= least) | (F.col("phrase") == "")
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     sampled = counted(texts.sample(SAMPLE, seed=1))
     proposed = _bitmap(sampled.where(F.col("occurrences") >= LENIENCE * SAMPLE * least))
     found = materialize(counted(texts, proposed).where(frequent), "phrases")
-    every = proposed | _bitmap(found.where(F.col("words").between(1, LONGEST - 1)))
+    every = proposed | _bitmap(found.where(words.between(1, LONGEST - 1)))
     if not np.array_equal(every, proposed):
         found = found.union(counted(texts, every, proposed).where(frequent))
-    return found.drop("place")
+    return found.select("lang", "phrase", words.alias("words"), "occurrences")
 
 
 def _part(phrase: str, start: Column | int, length: Column | int) -> Column:
