@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,10 +79,17 @@ class Words:
 
     @cached_property
     def numbers(self) -> np.ndarray:
-        """A number for each word, the same for equal words."""
+        """A number for each word, its place among the distinct words in byte order.
+
+        Phrases numbered by their words then come in order too, and rows in
+        order take less room on their way between tasks.
+        """
         whole, starts = self.spaced
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(whole)])
-        return words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        encoded = words.dictionary_encode()
+        place = np.empty(len(encoded.dictionary), np.int64)
+        place[pc.sort_indices(encoded.dictionary).to_numpy()] = np.arange(len(place))
+        return place[encoded.indices.to_numpy(zero_copy_only=False)]
 
     def phrases(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin at some words."""
