@@ -30,14 +30,14 @@ LEAST_COUNT = 100
 TOP = 2000
 
 #: Share of the documents in the sample, and how far below the matching count a phrase is still proposed.
-SAMPLE, LENIENCE = 0.125, 0.6
+SAMPLE, LENIENCE = 0.125, 0.9
 
 #: Bits of the bitmap of proposed phrases (4 MiB), which every task holds.
 BITS = 1 << 25
 #: Size of one of Spark's bitmap buckets.
 BUCKET_BYTES = 4096
 
-SLICE_BYTES = 3 << 19
+SLICE_BYTES = 1 << 20
 COUNTED = "lang string, phrase string, occurrences long"
 
 
@@ -105,7 +105,7 @@ def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.
     A phrase counts if all shorter phrases in it are ``proposed``. With
     ``before``, those counted then are left out, and shorter phrases that are
     counted now may turn out frequent, so they are as good as proposed. Without
-    ``proposed``, a phrase counts if the slice has its parts at least twice.
+    ``proposed``, a phrase counts if the slice has it at least twice.
     """
     words, langs = Words(part.column("text")), part.column("lang").dictionary_encode()
     if not len(words.hashes):
@@ -124,8 +124,9 @@ def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.
             for step in steps:
                 _, first, code, count = np.unique(code * len(lang) + words.numbers[at + step],
                                                   return_index=True, return_inverse=True, return_counts=True)
-            shown = at[first]
-            yield _rows(langs, lang[shown], words.phrases(shown, length), count)
+            wanted = count > (proposed is None)
+            shown = at[first[wanted]]
+            yield _rows(langs, lang[shown], words.phrases(shown, length), count[wanted])
         elif before is None:
             return
         if length == LONGEST:
