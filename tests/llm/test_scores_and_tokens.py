@@ -8,6 +8,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -122,18 +123,22 @@ def test_toxicity_on_held_out_rows(labelled, odd_docs, no_docs):
     assert toxicity.scored(odd_docs, none).count() == odd_docs.count()
 
 
-def test_nearest_examples_are_exact():
-    draw = np.random.default_rng(3)
-    examples = []
-    for i in range(500):
-        terms = np.sort(draw.choice(40, draw.integers(1, 6), replace=False))
-        weights = draw.random(len(terms))
-        examples.append((i, int(i % 3 == 0), terms, weights / np.sqrt((weights ** 2).sum())))
-    index = toxicity.Index(np.arange(40, dtype=np.uint64), np.ones(40), examples)
-    for _, _, terms, weights in examples[:50]:
-        _, near = index.nearest(terms, weights)
-        every = np.sort(weights @ index.weights[terms])[::-1][:toxicity.NEIGHBOURS]
-        assert np.allclose(near, every[:len(near)], atol=1e-6)
+def test_nearest_examples_equal_plain_cosines():
+    """Every word of 500 made-up texts counts, as in a plain cosine over dictionaries."""
+    draw = random.Random(3)
+    vocabulary = [(w, 1 / rank) for rank, w in enumerate(prose(8, 900).split(), 1)]
+    texts = [" ".join(draw.choices(*zip(*vocabulary), k=draw.randint(1, 120))) for _ in range(500)]
+    hashes, first = toxicity._words(pa.array(texts))
+    counted = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
+    index = toxicity.Index([(i, int(i % 7 == 0), *words) for i, words in enumerate(counted)])
+    plain = [dict(zip(words.tolist(), weights)) for words, weights in index.vectors(pa.array(texts))]
+    assert [len(v) for v in plain] == [len(set(t.split())) for t in texts]
+    for vector, (words, weights) in zip(plain[:60], index.vectors(pa.array(texts[:60]))):
+        places, near = index.nearest(words, weights)
+        every = [sum(w * other.get(word, 0) for word, w in vector.items()) for other in plain]
+        best = sorted(every, reverse=True)[:toxicity.NEIGHBOURS]
+        assert np.allclose(near, [c for c in best if c > 0], atol=1e-5)
+        assert np.allclose(near, [every[i] for i in index.docs[places]], atol=1e-5)
 
 
 def test_token_totals_follow_changes(spark, odd_docs, scratch_dir):
