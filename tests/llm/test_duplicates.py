@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 from obsframe.llm import blocks
 from obsframe.llm.components import components
-from obsframe.llm.exact_dedup import exact_duplicates
+from obsframe.llm.exact_dedup import exact_duplicates, packed, quotient_filters, repeated_fingerprints, unpacked
 from obsframe.llm.near_duplicates import near_duplicates
 from obsframe.llm.passages import chains, follow, repeated_passages
 from obsframe.llm.repeated_text import without_repeats
@@ -32,6 +33,26 @@ def test_exact_duplicates(odd_docs, odd_texts):
     assert got[None].kept
 
 
+def test_quotient_filters_count_like_a_plain_count(spark):
+    draw = random.Random(4)
+    values = [draw.randrange(1 << 48) for _ in range(20_000)]
+    values += draw.choices(values[:50], k=5_000) + [0] * 3 + [(1 << 48) - 1] * 2
+    draw.shuffle(values)
+    filters = quotient_filters(spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(5)).cache()
+    got = {r.fingerprint: r.copies for r in repeated_fingerprints(filters).collect()}
+    assert got == {v: n for v, n in Counter(values).items() if n > 1}
+    assert repeated_fingerprints(quotient_filters(spark.createDataFrame([], "fingerprint long"))).count() == 0
+
+
+def test_a_quotient_filter_is_smaller_than_its_fingerprints():
+    values = np.unique(np.random.default_rng(1).integers(0, 1 << 36, 5_000))
+    counts = np.where(np.arange(len(values)) % 100, 1, 7)
+    filled = packed(values, counts)
+    assert sum(len(filled[c]) for c in ("quotients", "remainders", "repeated")) < 4 * len(values)
+    again = unpacked(**filled)
+    assert (again[0] == values).all() and (again[1] == counts).all()
+
+
 def _shingles(text: str | None) -> set:
     words = [w for w in re.split(rb"[\x20\x09-\x0d]+", _lower(text)) if w]
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
