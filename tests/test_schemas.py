@@ -20,6 +20,9 @@ EXPECTED = [
     ("clear_days", "daily_condition_hours", "struct<date:date,city:string,clear_weather_hours:bigint,not_clear_weather_hours:bigint>"),
     ("clear_days", "longest_clear_streak", "struct<city:string,year:int,longest_streak:int,streak_start:date>"),
     ("clear_days", "monthly_clear_days", "struct<month_id:date,city:string,clear_days:bigint>"),
+    ("climate", "heat_waves", "struct<city:string,start_date:date,end_date:date,days:int,max_temperature:double>"),
+    ("climate", "measures_by_condition", "struct<country:string,category:string,readings:bigint,mean_humidity:double,mean_pressure:double,mean_temperature:double>"),
+    ("climate", "temperature_anomalies_monthly", "struct<city:string,month:date,mean_temperature:double,readings:bigint,normal_temperature:double,years:bigint,anomaly:double>"),
     ("observations", "calendar_parts", "struct<datetime:timestamp_ntz,city:string,humidity:double,date:date,year:int,month:int,month_id:date>"),
     ("observations", "classify_condition", "struct<datetime:timestamp_ntz,city:string,weather_description:string,category:string>"),
     ("observations", "clean_observations", "struct<datetime:timestamp_ntz,city:string,temperature:double>"),
