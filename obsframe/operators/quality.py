@@ -132,10 +132,14 @@ def repeated_keys(rows: DataFrame, value_col: str, source: str,
 
     Columns: ``source``, the keys, ``copies``, ``distinct_values`` (distinct
     non-null values) and ``conflicting``.
+
+    The rows are dealt once, all copies of a key to one task; ``rows`` dealt
+    by some of the keys already stay where they are.
     """
-    grouped = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.col(value_col)).alias("distinct_values"),
+    per_value = rows.groupBy(*keys, F.col(value_col).alias("__value")).agg(F.count(F.lit(1)).alias("__rows"))
+    grouped = per_value.groupBy(*keys).agg(
+        F.sum("__rows").alias("copies"),
+        F.count("__value").alias("distinct_values"),
     )
     return grouped.where(F.col("copies") > 1).select(
         F.lit(source).alias("source"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,10 @@ def test_hourly_readings_are_shuffled_once(spark, sf_small):
     plan = statistics.period_stats_hourly(spark, sf_small)._jdf.queryExecution().optimizedPlan()
     assert any("pmod(hash(datetime" in join for join in plan.toString().splitlines() if "Join" in join)
     assert plan.toString().count("Aggregate [country") == 1
+
+
+@pytest.mark.parametrize("job,shuffles", [(quality.repeated_readings_report, 4)])
+def test_readings_are_dealt_once_by_city_and_month(spark, sf_small, job, shuffles):
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert sum("month" in k for k in keys) == shuffles and not any("datetime" in k for k in keys)
