@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import month_start
 from obsframe.operators.conditions import classify_condition
-from obsframe.plans.common import union_all, weather_data
+from obsframe.plans.common import by_city_month, union_all, weather_data
 from obsframe.sources.tables import NUMERIC_MEASURES
 
 
@@ -66,12 +66,15 @@ def measures_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     same second, several values of one measure as their mean.
     """
     wd = weather_data(spark, data_dir)
-    measured = union_all([
-        wd.valid(m).select("city", "datetime", *[(F.col(m) if n == m else F.lit(None).cast("double")).alias(n) for n in NUMERIC_MEASURES])
-        for m in NUMERIC_MEASURES
-    ]).groupBy("city", "datetime").agg(*[F.avg(m).alias(m) for m in NUMERIC_MEASURES])
     described = classify_condition(wd.valid("weather_description"), wd.vocabulary).where(F.col("category").isNotNull())
-    per_city = described.join(measured, ["city", "datetime"], "left").groupBy("city", "category").agg(
+    none = {"category": F.lit(None).cast("string"), "measure": F.lit(None).cast("string"), "value": F.lit(None).cast("double")}
+    rows = union_all([described.select("city", "datetime", "category", none["measure"].alias("measure"), none["value"].alias("value"))] + [
+        wd.valid(m).select("city", "datetime", none["category"].alias("category"), F.lit(m).alias("measure"), F.col(m).alias("value"))
+        for m in NUMERIC_MEASURES])
+    same_time = Window.partitionBy("city", "month", "datetime")
+    means_then = {m: F.avg(F.when(F.col("measure") == m, F.col("value"))).over(same_time) for m in NUMERIC_MEASURES}
+    measured = by_city_month(rows).withColumns(means_then).where(F.col("category").isNotNull())
+    per_city = measured.groupBy("city", "category").agg(
         F.count(F.lit(1)).alias("readings"),
         *[F.sum(m).alias(f"sum_{m}") for m in NUMERIC_MEASURES], *[F.count(m).alias(f"count_{m}") for m in NUMERIC_MEASURES])
     means = [F.try_divide(F.sum(f"sum_{m}"), F.sum(f"count_{m}")).alias(f"mean_{m}") for m in ("humidity", "pressure", "temperature")]
