@@ -124,7 +124,7 @@ def test_hourly_readings_are_shuffled_once(spark, sf_small):
     assert plan.toString().count("Aggregate [country") == 1
 
 
-@pytest.mark.parametrize("job,shuffles", [(quality.repeated_readings_report, 4), (climate.measures_by_condition, 1)])
+@pytest.mark.parametrize("job,shuffles", [(quality.repeated_readings_report, 4), (quality.combine_measures_hourly, 1), (climate.measures_by_condition, 1)])
 def test_readings_are_dealt_once_by_city_and_month(spark, sf_small, job, shuffles):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
