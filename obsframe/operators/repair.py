@@ -44,16 +44,19 @@ STRETCH = 1024
 def fill_hours(hourly: DataFrame, measures: Sequence[str], key: str = "city", hour: str = "hour") -> DataFrame:
     """Every hour from a key's first to its last, missing values on the line between their neighbours.
 
-    ``hourly`` has at most one row per key and hour, the hour as a whole
-    number. A value before a measure's first or after its last one stays null.
+    ``hourly`` has the hour as a whole number; of several values in one hour,
+    the mean counts, and hours without any value as missing. A value before a measure's first or after its last one stays null.
     ``<measure>_filled`` tells which values were filled.
 
     A key's hours are cut into stretches. Only each stretch's first and last
     values are brought together per key, to learn what lies beyond its ends,
     so gaps may be of any length and no task needs all hours of a key.
     """
+    # Dealt to tasks once: the values' means, their order and the ends all need a stretch's rows together.
+    rows = hourly.withColumn("stretch", F.floor(F.col(hour) / STRETCH)).where(F.col(key).isNotNull() & F.col("stretch").isNotNull())
+    rows = rows.repartition(key, "stretch")
+    rows = rows.groupBy(key, "stretch", hour).agg(*[F.avg(m).alias(m) for m in measures]).where(F.coalesce(*measures).isNotNull())
     known = [F.when(F.col(m).isNotNull(), F.struct(F.col(hour).alias("hour"), F.col(m).alias("value"))) for m in measures]
-    rows = hourly.withColumn("stretch", F.floor(F.col(hour) / STRETCH))
     ends = rows.groupBy(key, "stretch").agg(
         F.min(hour).alias("first_hour"), *[F.min(k).alias(f"first_{m}") for m, k in zip(measures, known)],
         *[F.max(k).alias(f"last_{m}") for m, k in zip(measures, known)])

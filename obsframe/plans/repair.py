@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from obsframe.functions.timestamps import from_hour_number, hour_number
 from obsframe.operators.repair import fill_hours, restore_spelling, spellings
 from obsframe.plans.common import union_all, weather_data
-from obsframe.sources.scratch import materialize
 from obsframe.sources.tables import NUMERIC_MEASURES, READING_FILES
 
 
@@ -39,7 +38,5 @@ def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         wd.valid(measure).select("city", hour_number("datetime").alias("hour"), *[
             (F.col(name) if name == measure else F.lit(None).cast("double")).alias(name) for name in NUMERIC_MEASURES])
         for measure in NUMERIC_MEASURES])
-    hourly = readings.groupBy("city", "hour").agg(*[F.avg(name).alias(name) for name in NUMERIC_MEASURES])
-    hourly = hourly.where(F.coalesce(*NUMERIC_MEASURES).isNotNull()).join(wd.cities.select("city"), "city", "left_semi")
-    # Read twice: for the ends of each stretch of hours, and for the hours themselves.
-    return fill_hours(materialize(hourly, "hourly-means"), NUMERIC_MEASURES).withColumn("hour", from_hour_number("hour"))
+    known = readings.where(F.coalesce(*NUMERIC_MEASURES).isNotNull()).join(wd.cities.select("city"), "city", "left_semi")
+    return fill_hours(known, NUMERIC_MEASURES).withColumn("hour", from_hour_number("hour"))

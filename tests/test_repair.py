@@ -33,3 +33,9 @@ def test_gaps_of_any_length(spark, monkeypatch, stretch):
     assert sorted(found) == [("a", h) for h in range(10, 31)] + [("b", -5)]
     assert all(found["a", h][0] == pytest.approx(h - 9.0) and found["a", h][2] == (h not in (10, 30)) for h in range(10, 31))
     assert [found["a", h][1] for h in (12, 13, 14, 15)] == [None, 5.0, 7.0, None] and found["b", -5] == (None, 2.0, False, False)
+
+
+def test_values_of_one_hour_count_as_their_mean(spark):
+    rows = [("a", 1, 1.0), ("a", 1, 3.0), ("a", 1, None), ("a", 3, 6.0), ("a", 9, None), (None, 2, 5.0)]
+    got = repair.fill_hours(spark.createDataFrame(rows, "city string, hour long, x double"), ["x"]).collect()
+    assert sorted((r.city, r.hour, r.x, r.x_filled) for r in got) == [("a", 1, 2.0, False), ("a", 2, 4.0, True), ("a", 3, 6.0, False)]
