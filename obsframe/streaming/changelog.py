@@ -21,7 +21,7 @@ folders are left in place for the owner of the storage to expire.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,14 @@ class ChangeLog:
     """Versions of keyed rows, one folder per micro-batch, under ``path``."""
 
     def __init__(self, path: str, keys: Sequence[str], schema: StructType | str, partition_by: Sequence[str] = (),
-                 snapshot_every: int | None = 50):
+                 snapshot_every: int | None = 50, merge: Mapping[str, Callable[[str], Column]] | None = None,
+                 results: Sequence[Column] = ()):
+        """``merge`` is for batches that hold what they add to a key, not its new value.
+
+        It names the aggregate that puts each column's versions together, and
+        ``results`` the columns that :meth:`current` computes from them.
+        """
+        self.merge, self.results = dict(merge or {}), list(results)
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
@@ -113,6 +120,8 @@ class ChangeLog:
         return changes.unionByName(snap)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
+        if self.merge:
+            return versions.groupBy(*self.keys).agg(*[put_together(c).alias(c) for c, put_together in self.merge.items()])
         values = [c for c in versions.columns if c not in self.keys and c != BATCH_COL]
         latest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
@@ -132,4 +141,5 @@ class ChangeLog:
         values are not among its rows are left out as early.
         """
         versions = self._versions(spark, where=where)
-        return self._latest(versions if only is None else versions.join(only, only.columns, "left_semi"))
+        latest = self._latest(versions if only is None else versions.join(only, only.columns, "left_semi"))
+        return latest.select(*self.keys, *self.results) if self.results else latest

@@ -7,7 +7,7 @@ arrive later than it allows; state therefore grows with the number of keys
 
 Every job checkpoints to its own folder, so a restart after a stop resumes
 from the last committed batch: stateless jobs write through Spark's
-exactly-once file sink, and stateful jobs write each batch's updated keys to
+exactly-once file sink, and the others write each batch's updated keys to
 a :class:`~obsframe.streaming.changelog.ChangeLog`, whose per-batch folders
 are rewritten identically when a batch is replayed.
 
@@ -248,18 +248,29 @@ def start_country_temperature_monthly(spark: SparkSession, source: str, city_att
 def start_hourly_city_temperature(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
                                   snapshot_every: int | None = 50) -> StreamRun:
-    """Per city and one-hour event-time window: temperature statistics, updated as readings arrive."""
+    """Per city and one-hour event-time window: temperature statistics, updated as readings arrive.
+
+    There are nearly as many windows as readings, too many to keep in a
+    stream's state. Each batch is summed by itself and logged, and readers of
+    the log add up a window's sums.
+    """
     trigger = trigger or {"availableNow": True}
     valid = _valid(reading_stream(spark, source, "temperature", max_files_per_trigger), "temperature")
     t = F.col("temperature")
-    stats = valid.groupBy("city", F.window("datetime", "1 hour").alias("w")).agg(
-        F.avg(t).alias("mean_temperature"), F.min(t).alias("min_temperature"),
-        F.max(t).alias("max_temperature"), F.count(F.lit(1)).alias("readings"),
-    ).select("city", F.col("w.start").alias("window_start"), "mean_temperature", "min_temperature",
-             "max_temperature", "readings")
-    log = ChangeLog(out_dir, ["city", "window_start"], stats.schema, snapshot_every=snapshot_every)
-    q = _writer(stats, checkpoint_dir, trigger).outputMode("update") \
-        .foreachBatch(lambda b, i: log.write(b, i)).start()
+    rows = valid.select("city", F.window("datetime", "1 hour")["start"].alias("window_start"), "temperature")
+    log = ChangeLog(
+        out_dir, ["city", "window_start"], "city string, window_start timestamp_ntz, total double, measured long, "
+        "min_temperature double, max_temperature double, readings long", snapshot_every=snapshot_every,
+        merge={"total": F.sum, "measured": F.sum, "min_temperature": F.min, "max_temperature": F.max, "readings": F.sum},
+        results=[F.try_divide("total", "measured").alias("mean_temperature"), F.col("min_temperature"), F.col("max_temperature"),
+                 F.col("readings")])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.groupBy("city", "window_start").agg(
+            F.sum(t).alias("total"), F.count(t).alias("measured"), F.min(t).alias("min_temperature"),
+            F.max(t).alias("max_temperature"), F.count(F.lit(1)).alias("readings")), batch_id)
+
+    q = _writer(rows, checkpoint_dir, trigger).foreachBatch(sink).start()
     return StreamRun([q], {"hourly": out_dir}, {"hourly": log})
 
 

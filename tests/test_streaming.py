@@ -143,3 +143,10 @@ def test_a_renamed_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([("2017-01-01 00:00:00", "Oslo", 1.0)], "datetime string, city string, temp double").write.parquet(str(tmp_path / "in"))
     with pytest.raises(ValueError, match="no column temperature"):
         jobs.reading_stream(spark, str(tmp_path / "in"), "temperature")
+
+
+def test_hourly_windows_need_no_state(spark, sf_odd, tmp_path):
+    source = os.path.join(sf_odd, "temperature_readings.parquet")
+    run = jobs.start_hourly_city_temperature(spark, source, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    run.await_all()
+    assert [len(p["stateOperators"]) for p in run.queries[0].recentProgress] == [0]
