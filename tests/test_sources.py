@@ -70,3 +70,11 @@ def test_wide_files_with_different_cities(spark, tmp_path):
     _write(folder / "c.csv", "time,Dd\n2017-01-01 00:00:00,1\n")
     with pytest.raises(ValueError, match="no column datetime"):
         read_wide_readings(spark, str(folder), "humidity", DoubleType())
+
+
+def test_wide_files_are_read_together(spark, tmp_path):
+    for at in range(4):
+        _write(tmp_path / f"{at}.csv", f"datetime,city {at}\n2017-01-01 00:00:00,{at}\n")
+    rows = read_wide_readings(spark, str(tmp_path), "humidity", DoubleType())
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    assert sorted((r.city, r.humidity) for r in rows.collect()) == [(f"city {at}", at) for at in range(4)]
