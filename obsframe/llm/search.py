@@ -33,8 +33,8 @@ LEVELS, HIGHEST = (1, 2, 4, 8), (1, 3, 7)
 #: Bits per entry of a block's fullest documents, and how many of them each entry sets.
 BITS_PER_ENTRY, HASHES = 8, 3
 
-#: Documents of a block at most, and text in a slice of documents that blocks are made from.
-BLOCK_DOCS, SLICE_BYTES = 2048, 4 << 20
+#: Documents of a block at most. A block comes from one slice of texts, so that tasks hold little at a time.
+BLOCK_DOCS = 2048
 
 #: Items searched for at once; more are taken in turns.
 ITEMS_AT_ONCE = 500
@@ -88,7 +88,7 @@ def indexed(docs: DataFrame) -> DataFrame:
                        "counts": counts[at].astype(np.uint32).tobytes(), "sizes": sizes[docs_here].tobytes()}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=SLICE_BYTES):
+        for part in slices(batches):
             for row in blocks_of(part):
                 yield pa.RecordBatch.from_pylist([row])
 
@@ -174,7 +174,9 @@ def best_in_blocks(index: Iterator[dict], queries: Queries, floors: np.ndarray,
 
 def _best(index: DataFrame, queries: Queries, floors: np.ndarray, top: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = list(best_in_blocks((row for batch in batches for row in batch.to_pylist()), queries, floors, top))
+        # Blocks are large, and a batch may have all of a partition: they are taken out one by one.
+        each = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        found = list(best_in_blocks(each, queries, floors, top))
         yield pa.RecordBatch.from_pydict({name: pa.array([row[i] for row in found], pa.int64()) for i, name in enumerate(("item", "doc_id", "score"))})
 
     order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")

@@ -45,6 +45,14 @@ def test_equals_scoring_every_document(spark, monkeypatch):
     assert sorted(tuple(r) for r in got.collect()) == plain(docs, items, 15)
 
 
+def test_blocks_stay_small(spark):
+    """Tasks hold blocks whole, so their size must not follow that of a partition."""
+    words = prose(9, 5000).split()
+    docs = [(i, " ".join(random.Random(i).choices(words, k=400))) for i in range(2000)]
+    index = search.indexed(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    assert index.selectExpr("max(octet_length(bitmaps) + octet_length(terms) + octet_length(counts))").first()[0] < 5 << 19
+
+
 def test_odd_rows(spark, odd_docs, odd_texts, no_docs):
     items = spark.createDataFrame([(1, odd_texts[5]), (2, "a row without an id")], "item_id long, text string")
     got = search.search(search.indexed(odd_docs), items).collect()
