@@ -1,10 +1,15 @@
 """Phrases whose words stand together more often than chance explains, mined by Toivonen's sampling.
 
-A sample proposes frequent phrases. One pass over all texts then counts them
-exactly, and with them their negative border: phrases that were not proposed
-but whose parts were. A frequent phrase on the border shows that the sample
-missed some, so a further pass counts all longer phrases around it, which
-closes the result. The sample only decides how much that pass has to count.
+A sample proposes frequent phrases. One pass over all texts then checks their
+negative border: phrases that were not proposed but whose parts were. A
+frequent phrase on the border shows that the sample missed some, so a further
+pass checks all longer phrases around it, which closes the result. The sample
+only decides how much these passes have to check.
+
+Most phrases on the border are rare and there are very many of them, so they
+are counted by short hashes. Phrases that share a hash can only seem more
+frequent than they are. A last pass counts what was proposed or seemed
+frequent exactly, by its letters.
 
 What has been proposed is a bitmap of fixed size over phrase hashes. Two
 phrases may share a bit, and then some more are counted than needed.
@@ -37,7 +42,11 @@ BITS = 1 << 25
 #: Size of one of Spark's bitmap buckets.
 BUCKET_BYTES = 4096
 
-SLICE_BYTES = 1 << 20
+#: Border phrases of a task that are added up before they are sent on.
+AT_ONCE = 1 << 21
+#: A border phrase's hash without the bits that choose its bucket, and how often it occurs.
+BORDER = {"low": "u4", "times": "u4"}
+
 COUNTED = "lang string, phrase string, occurrences long"
 
 
@@ -51,11 +60,6 @@ def _among(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _neighbours(chosen: np.ndarray) -> np.ndarray:
-    """Where both a place and the next one are chosen."""
-    return chosen[:-1] & chosen[1:]
-
-
 class Words:
     """The words of a slice of texts: hashes, the texts and pieces they are in, and on demand their letters and numbers."""
 
@@ -91,6 +95,11 @@ class Words:
         place[pc.sort_indices(encoded.dictionary).to_numpy()] = np.arange(len(place))
         return place[encoded.indices.to_numpy(zero_copy_only=False)]
 
+    def longer(self, chosen: np.ndarray, length: int) -> np.ndarray:
+        """Where both phrases of ``length`` words in a phrase of one more are chosen; none reaches over pieces."""
+        both = chosen[:-1] & chosen[1:]
+        return both & (self.piece[:-1] == self.piece[1:]) if length == 1 else both
+
     def phrases(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin at some words."""
         whole, starts = self.spaced
@@ -99,58 +108,63 @@ class Words:
             None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.py_buffer(whole[blocks.ranges(starts[at], sizes)])])
 
 
-def phrase_counts(part: pa.RecordBatch, proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def phrase_counts(part: pa.RecordBatch, likely: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Rows of :data:`COUNTED` for one slice of texts, and one with an empty phrase for each language's words.
 
-    A phrase counts if all shorter phrases in it are ``proposed``. With
-    ``before``, those counted then are left out, and shorter phrases that are
-    counted now may turn out frequent, so they are as good as proposed. Without
-    ``proposed``, a phrase counts if the slice has it at least twice.
+    A phrase counts if it and all shorter phrases in it are ``likely``. Without
+    ``likely``, it counts if the slice has it at least twice.
     """
     words, langs = Words(part.column("text")), part.column("lang").dictionary_encode()
     if not len(words.hashes):
         return
     lang = langs.indices.to_numpy(zero_copy_only=False)[words.text].astype(np.int64)
-    if proposed is not None and before is None:
+    if likely is not None:
         which, totals = np.unique(lang, return_counts=True)
         yield _rows(langs, which, pa.array([""] * len(which), pa.string()), totals)
-    live, known = np.ones(len(lang), bool), np.full(len(lang), before is not None)
-    # Numbers of the phrases that are one word shorter, kept while every phrase is counted.
-    shorter = lang
+    # Numbers of the phrases that are one word shorter.
+    live, shorter = np.ones(len(lang), bool), lang
     for length in range(1, LONGEST + 1):
-        at = np.flatnonzero(live & ~known)
-        if len(at):
-            code, steps = (shorter[at], [length - 1]) if before is None else (lang[at], range(length))
-            for step in steps:
-                _, first, code, count = np.unique(code * len(lang) + words.numbers[at + step],
-                                                  return_index=True, return_inverse=True, return_counts=True)
-            wanted = count > (proposed is None)
-            shown = at[first[wanted]]
-            yield _rows(langs, lang[shown], words.phrases(shown, length), count[wanted])
-        elif before is None:
-            return
-        if length == LONGEST:
+        if likely is not None:
+            live &= _among(likely, _places(joined(words.hashes, length)))
+        at = np.flatnonzero(live)
+        if not len(at):
             return
-        if before is None:
-            shorter = np.zeros(len(live), np.int64)
-            shorter[at] = code
-        if proposed is None:
+        _, first, code, count = np.unique(shorter[at] * len(lang) + words.numbers[at + length - 1],
+                                          return_index=True, return_inverse=True, return_counts=True)
+        wanted = count > (likely is None)
+        shown = at[first[wanted]]
+        yield _rows(langs, lang[shown], words.phrases(shown, length), count[wanted])
+        shorter = np.zeros(len(live), np.int64)
+        shorter[at] = code
+        if likely is None:
             live[at] = count[code] > 1
+        live, shorter = words.longer(live, length), shorter[:-1]
+
+
+def border_phrases(texts: pa.Array, proposed: np.ndarray, before: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Hashes of phrases that are not ``proposed`` though all shorter phrases in them are, one for each occurrence.
+
+    With ``before``, what was proposed then, phrases that were checked then
+    are left out, and shorter phrases that are checked now may turn out
+    frequent, so they are as good as proposed.
+    """
+    words = Words(texts)
+    live, known = np.ones(len(words.hashes), bool), np.full(len(words.hashes), before is not None)
+    for length in range(1, LONGEST + 1):
+        hashes = joined(words.hashes, length)[:len(live)]
+        good = _among(proposed, _places(hashes))
+        yield hashes[live & ~known & ~good]
+        if before is None:
+            live &= good
         else:
-            places = _places(words.hashes, length)
-            if before is None:
-                live &= _among(proposed, places)
-            else:
-                live &= _among(proposed, places) | ~known
-                known &= _among(before, places)
-        live, known, shorter = _neighbours(live), _neighbours(known), shorter[:-1]
-        if length == 1:
-            live &= words.piece[:-1] == words.piece[1:]
+            live &= good | ~known
+            known &= _among(before, _places(hashes))
+        live, known = words.longer(live, length), known[:-1] & known[1:]
 
 
-def _places(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The bits of the phrases of ``length`` words from each word on."""
-    return (joined(hashes, length) >> np.uint64(65 - BITS.bit_length())).astype(np.int64)
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """The bits of phrases in a bitmap."""
+    return (hashes & np.uint64(BITS - 1)).astype(np.int64)
 
 
 def _rows(langs: pa.DictionaryArray, lang: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
@@ -158,23 +172,54 @@ def _rows(langs: pa.DictionaryArray, lang: np.ndarray, phrases: pa.Array, counts
         "lang": langs.dictionary.take(pa.array(lang)), "phrase": phrases, "occurrences": pa.array(counts.astype(np.int64))})
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of the phrases' places; whatever their number, it has :data:`BITS` bits."""
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """The bitmap with some places (column ``bit``) set; whatever their number, it has :data:`BITS` bits."""
+    # Spark numbers bits from 1.
+    bit = F.col("bit") + 1
+    buckets = places.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    whole = np.zeros(BITS // 8, np.uint8)
+    for bucket, bits in buckets:
+        whole[(bucket - 1) * BUCKET_BYTES:bucket * BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
+    return whole
+
+
+def phrase_places(phrases: DataFrame) -> DataFrame:
+    """The place (``bit``) of each phrase in a bitmap."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch.column("phrase"))
             first = np.searchsorted(words.text, np.arange(len(batch) + 1))
             for length in range(1, LONGEST + 1):
-                found = _places(words.hashes, length)[first[:-1][np.diff(first) == length]]
-                # Spark numbers bits from 1.
-                yield pa.RecordBatch.from_pydict({"bit": pa.array(found + 1)})
+                found = joined(words.hashes, length)[first[:-1][np.diff(first) == length]]
+                yield pa.RecordBatch.from_pydict({"bit": pa.array(_places(found))})
 
-    buckets = phrases.select("phrase").mapInArrow(places, "bit long").groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    whole = np.zeros(BITS // 8, np.uint8)
-    for bucket, bits in buckets:
-        whole[(bucket - 1) * BUCKET_BYTES:bucket * BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
-    return whole
+    return phrases.select("phrase").mapInArrow(places, "bit long")
+
+
+def frequent_border(texts: DataFrame, buckets: int, least: int, proposed: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
+    """The places (``bit``) of the :func:`border_phrases` that seem to occur ``least`` times; none that does is missing."""
+    def summed(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(hashes), return_counts=True)
+        return blocks.deal(blocks.bucket_of(found, buckets), {"low": found.astype(np.uint32), "times": times.astype(np.uint32)})
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for part in slices(batches):
+            waiting += border_phrases(part.column("text"), proposed, before)
+            if sum(map(len, waiting)) >= AT_ONCE:
+                yield summed(waiting)
+                waiting = []
+        if waiting:
+            yield summed(waiting)
+
+    def frequent(entries: blocks.Columns) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(entries["low"])
+        low, starts = entries["low"][order], blocks.groups(entries["low"][order])[0]
+        often = np.add.reduceat(entries["times"][order], starts, dtype=np.int64) >= least
+        yield pa.RecordBatch.from_pydict({"bit": pa.array(_places(low[starts[often]].astype(np.uint64)))})
+
+    return blocks.per_bucket(texts.select("text").mapInArrow(check, blocks.schema_of(BORDER)), BORDER, frequent, "bit long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -184,21 +229,21 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce(docs["lang"], F.lit("und")).alias("lang"), F.coalesce(docs["text"], F.lit("")).alias("text"))
 
-    def counted(rows: DataFrame, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    def counted(rows: DataFrame, likely: np.ndarray | None = None) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, max_bytes=SLICE_BYTES):
-                yield from phrase_counts(part, proposed, before)
+            for part in slices(batches):
+                yield from phrase_counts(part, likely)
 
         return rows.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences"))
 
-    frequent = (F.col("occurrences") >= least) | (F.col("phrase") == "")
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    buckets = blocks.bucket_count(texts)
     sampled = counted(texts.sample(SAMPLE, seed=1))
-    proposed = _bitmap(sampled.where(F.col("occurrences") >= LENIENCE * SAMPLE * least))
-    found = materialize(counted(texts, proposed).where(frequent), "phrases")
-    every = proposed | _bitmap(found.where(words.between(1, LONGEST - 1)))
-    if not np.array_equal(every, proposed):
-        found = found.union(counted(texts, every, proposed).where(frequent))
+    proposed = _bitmap(phrase_places(sampled.where(F.col("occurrences") >= LENIENCE * SAMPLE * least)))
+    likely = proposed | _bitmap(frequent_border(texts, buckets, least, proposed))
+    if not np.array_equal(likely, proposed):
+        likely |= _bitmap(frequent_border(texts, buckets, least, likely, proposed))
+    found = counted(texts, likely).where((F.col("occurrences") >= least) | (F.col("phrase") == ""))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return found.select("lang", "phrase", words.alias("words"), "occurrences")
 
 

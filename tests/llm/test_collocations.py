@@ -7,6 +7,8 @@ import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from obsframe.llm import collocations
@@ -54,6 +56,20 @@ def test_equals_a_plain_count(spark, chatter, monkeypatch, sample):
     assert got == plain(chatter, 12, 50) and len(got) > 50
 
 
+def test_rare_phrases_of_frequent_words_are_not_spelled_out():
+    """There are far more of them than of frequent ones, so only short hashes of them may go between tasks."""
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    texts = pa.array([" ".join(draw.choices(words, k=500)) for _ in range(20)])
+    proposed = np.zeros(collocations.BITS // 8, np.uint8)
+    places = collocations._places(collocations.joined(collocations.Words(pa.array(words)).hashes, 1))
+    np.bitwise_or.at(proposed, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
+    part = pa.RecordBatch.from_pydict({"text": texts, "lang": pa.array(["en"] * 20)})
+    counted = [phrase for rows in collocations.phrase_counts(part, proposed) for phrase in rows["phrase"].to_pylist()]
+    assert sorted(counted) == sorted(["", *words])
+    assert sum(map(len, collocations.border_phrases(texts, proposed, None))) == 20 * 499
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert [r.phrase for r in collocations.collocations(odd_docs, least=30).where("lang = 'und'").collect()] == ["same line"]
     assert collocations.collocations(no_docs).count() == 0
