@@ -15,6 +15,7 @@ from obsframe.llm.passages import chains, follow, repeated_passages
 from obsframe.llm.repeated_text import without_repeats
 
 import numpy as np
+import pytest
 
 from tests.llm.conftest import prose
 
@@ -129,6 +130,42 @@ def test_a_passage_is_found_though_others_quote_its_halves(spark):
     assert any((r.doc_id, r.start, r.n_words, r.other_id) == (3, 30, 76, 2) for r in found)
 
 
+@pytest.mark.parametrize("step", [12, 2])
+def test_a_passage_is_found_though_many_others_quote_parts(spark, step):
+    """Quotes of 38 words lie around both texts; with the smaller step, each seed is in more texts than a rare one."""
+    passage = prose(80, 76).split()
+    quotes = [" ".join([prose(100 + at, 20), *passage[max(0, at):at + 38], prose(300 + at, 20)]) for at in range(-32, 70, step)]
+    whole = [" ".join([prose(seed, 30), *passage, prose(seed + 1, 30)]) for seed in (81, 83)]
+    texts = [*quotes, whole[0], *quotes[::-1], whole[1], *quotes]
+    texts = [f"{text} {prose(500 + i, 10)}" for i, text in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    first, second = len(quotes), 2 * len(quotes) + 1
+    rows = [r for r in found if r.doc_id == second and r.other_id == first]
+    assert set().union(*(range(r.start, r.start + r.n_words) for r in rows)) == set(range(30, 106))
+    assert not [r for r in found if r.doc_id == first]
+
+
+def test_equal_passages_of_popular_seeds_against_brute_force(spark):
+    """Made-up texts of overlapping parts of one text: every word that lies in an earlier string of 40 is found."""
+    draw, source = random.Random(9), prose(90, 150).split()
+    texts = []
+    for i in range(150):
+        at, size = draw.randrange(110), draw.choice([25, 33, 38, 39, 40, 41, 44, 60])
+        texts.append([*prose(1000 + i, 15).split(), *source[at:at + size], *prose(2000 + i, 15).split()])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found: dict[int, set] = {}
+    for r in repeated_passages(docs.repartition(3)).collect():
+        assert r.other_id < r.doc_id
+        found.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.n_words))
+    seen: dict[tuple, int] = {}
+    for i, text in enumerate(texts):
+        repeated = set()
+        for at in range(len(text) - 39):
+            if seen.setdefault(tuple(text[at:at + 40]), i) < i:
+                repeated.update(range(at, at + 40))
+        assert found.get(i, set()) == repeated, i
+
+
 def test_passages_with_scattered_edits(spark):
     """Made-up texts in which each of 150 passages comes back with about one word in twelve changed."""
     draw, rows, planted = random.Random(6), [], {}
