repeated_readings_report: shuffle smaller rows, compare only repeated keys

Symptom: The job wrote more than six times its input as shuffle files and ran out of its disk allowance.
Evidence: City and month, which neighbouring readings share, lay between the time and the value, which differ, so rows compressed badly. All readings then went through four hash tables, though few keys are repeated.
Fix: Deal readings with city and month first, so equal parts lie side by side. Count copies over one sort, and compare values only for keys with several.
Effect: at 1 GB of input CPU 1766 -> 1494 s, shuffle 6.84 -> 5.78 GB, spill 0.09 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 3053 -> 852 MB; at 6 GB of input CPU 10487 -> 7854 s, shuffle 40.99 -> 34.62 GB, spill 5.57 -> 0.87 GB, read 6.38 -> 6.38 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 3413 -> 1711 MB; with hot keys, at 1 GB of input CPU 1898 -> 1456 s, shuffle 6.45 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 2953 -> 941 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsframe.functions.timestamps import parse_reading_time, utc_date
@@ -134,14 +134,13 @@ def repeated_keys(rows: DataFrame, value_col: str, source: str,
     non-null values) and ``conflicting``.
 
     The rows are dealt once, all copies of a key to one task; ``rows`` dealt
-    by some of the keys already stay where they are.
+    by some of the keys already stay where they are. Most keys come once, so
+    those are left out before any values are compared.
     """
-    per_value = rows.groupBy(*keys, F.col(value_col).alias("__value")).agg(F.count(F.lit(1)).alias("__rows"))
-    grouped = per_value.groupBy(*keys).agg(
-        F.sum("__rows").alias("copies"),
-        F.count("__value").alias("distinct_values"),
-    )
-    return grouped.where(F.col("copies") > 1).select(
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    repeated = rows.select(*keys, F.col(value_col).alias("__value"), copies.alias("copies")).where(F.col("copies") > 1)
+    grouped = repeated.groupBy(*keys, "copies").agg(F.count_distinct("__value").alias("distinct_values"))
+    return grouped.select(
         F.lit(source).alias("source"),
         *keys,
         "copies",

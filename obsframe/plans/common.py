@@ -158,11 +158,14 @@ def by_city_month(df: DataFrame) -> DataFrame:
     """Readings dealt to tasks by city and ``month``, a column added from ``datetime``.
 
     Jobs that bring readings of the same time together group by ``month`` as
-    well, and then need no further shuffle. Since each city's readings travel
-    side by side, its name takes hardly any room once compressed; and a city
-    with a large share of the readings is spread over its months.
+    well, and then need no further shuffle. A city with a large share of the
+    readings is spread over its months.
+
+    City and month come first: what readings share then lies side by side, and
+    so does what differs, which compresses better in the shuffle.
     """
-    return df.withColumn("month", month_start("datetime")).repartition("city", "month")
+    others = [c for c in df.columns if c not in ("city", "datetime")]
+    return df.select("city", month_start("datetime").alias("month"), "datetime", *others).repartition("city", "month")
 
 
 def log_preview(df: DataFrame, order_by: list, n: int = 10, title: str = "") -> DataFrame:

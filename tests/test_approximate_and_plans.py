@@ -104,8 +104,12 @@ BY_COUNTRY = {
 }
 
 
+def _items(seq):
+    return [seq.apply(i) for i in range(seq.size())]
+
+
 def _joins(plan):
-    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    children = _items(plan.children())
     own = [children] if plan.nodeName() == "Join" else []
     return own + [found for child in children for found in _joins(child)]
 
@@ -129,3 +133,15 @@ def test_readings_are_dealt_once_by_city_and_month(spark, sf_small, job, shuffle
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert sum("month" in k for k in keys) == shuffles and not any("datetime" in k for k in keys)
+
+
+def _dealt(plan):
+    own = [[c.name() for c in _items(plan.output())]] if plan.nodeName() == "RepartitionByExpression" else []
+    return own + [found for child in _items(plan.children()) for found in _dealt(child)]
+
+
+@pytest.mark.parametrize("job,shuffles", [(quality.repeated_readings_report, 4), (climate.measures_by_condition, 1)])
+def test_what_readings_share_is_shuffled_first(spark, sf_small, job, shuffles):
+    """Equal parts of neighbouring rows compress best when they lie side by side."""
+    dealt = _dealt(job(spark, sf_small)._jdf.queryExecution().optimizedPlan())
+    assert [columns[:3] for columns in dealt] == [["city", "month", "datetime"]] * shuffles

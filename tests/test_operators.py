@@ -12,6 +12,7 @@ from obsframe.functions.timestamps import parse_reading_time, period_start
 from obsframe.operators import conditions as cond
 from obsframe.operators.cleaning import clean_observations, rejected_rows
 from obsframe.operators.joins import combine_side_by_side
+from obsframe.operators.quality import repeated_keys
 from obsframe.operators.ranking import rank_comparison, rank_within, top_k_per_group
 from obsframe.operators.shape import normalize_names, unpivot_wide
 from obsframe.operators.stats import merged_stats, period_stats, reading_sums
@@ -254,3 +255,11 @@ def test_spread_ranks_equal_window_ranks(spark):
     plain = {r.city: r.rank for r in rank_within(df, ["country", "year"], "s").collect()}
     spread = {r.city: r.rank for r in rank_within_spread(df, ["country", "year"], "s", buckets=8).collect()}
     assert plain == spread
+
+
+def test_repeated_keys_count_copies_and_different_values(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", None), (1, None, 5.0), (1, None, 6.0), (None, None, None), (None, None, None), (2, "a", 1.0), (1, "A", 1.0)]
+    df = spark.createDataFrame(rows, "datetime int, city string, value double")
+    got = {(r.datetime, r.city): (r.source, r.copies, r.distinct_values, r.conflicting) for r in repeated_keys(df, "value", "s").collect()}
+    assert got == {(1, "a"): ("s", 3, 1, False), (1, None): ("s", 2, 2, True), (None, None): ("s", 2, 0, False)}
+    assert repeated_keys(df.limit(0), "value", "s").isEmpty()
