fill_missing_hours: sort hours once, before rows grow wide

Symptom: Filling gaps over 0.08 GB of readings spilled 2,157 MB to disk.
Evidence: After the values from neighbouring stretches were joined on, every hour was a wide row and was sorted twice more, forwards and backwards. With the sort for the join, one task held 1,342 MB.
Fix: Sort the narrow rows once by city, stretch and hour. Find the neighbours within a stretch in that order, the next known value too, and join the stretches' ends afterwards, which needs no new sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2691 -> 2110 s, shuffle 4.21 -> 4.21 GB, spill 9.35 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 2684 -> 872 MB; at 6 GB of input CPU 15387 -> 10708 s, shuffle 25.18 -> 25.18 GB, spill 108.23 -> 0.00 GB, read 4.92 -> 4.92 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 5033 -> 1644 MB; with hot keys, at 1 GB of input CPU 2641 -> 2097 s, shuffle 4.12 -> 4.12 GB, spill 8.93 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 2651 -> 872 MB.

@@ -64,16 +64,21 @@ def fill_hours(hourly: DataFrame, measures: Sequence[str], key: str = "city", ho
     earlier, later = across.rowsBetween(Window.unboundedPreceding, -1), across.rowsBetween(1, Window.unboundedFollowing)
     ends = ends.select(
         key, "stretch", F.lead("first_hour").over(across).alias("next_first"),
-        *[F.last(f"last_{m}", ignorenulls=True).over(earlier).alias(f"before_{m}") for m in measures],
-        *[F.first(f"first_{m}", ignorenulls=True).over(later).alias(f"after_{m}") for m in measures])
-
-    within = Window.partitionBy(key, "stretch")
-    so_far = within.orderBy(hour).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_end = within.orderBy(F.desc(hour)).rowsBetween(Window.unboundedPreceding, -1)
+        *[F.last(f"last_{m}", ignorenulls=True).over(earlier).alias(f"earlier_{m}") for m in measures],
+        *[F.first(f"first_{m}", ignorenulls=True).over(later).alias(f"later_{m}") for m in measures])
+
+    # Sorted once, while rows are narrow; the neighbours within the stretch and the join keep to that order.
+    rows = rows.sortWithinPartitions(key, "stretch", hour)
+    within = Window.partitionBy(key, "stretch").orderBy(hour)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({f"known_{m}": k for m, k in zip(measures, known)}).withColumns(
+        {"next_hour": F.lead(hour).over(within)}
+        | {f"before_{m}": F.last(f"known_{m}", ignorenulls=True).over(so_far) for m in measures}
+        | {f"after_{m}": F.expr(f"lead(`known_{m}`) IGNORE NULLS").over(within) for m in measures})
     rows = rows.join(ends, [key, "stretch"]).withColumns(
-        {"next_hour": F.coalesce(F.lead(hour).over(within.orderBy(hour)), "next_first", F.col(hour) + 1)}
-        | {f"before_{m}": F.coalesce(F.last(k, ignorenulls=True).over(so_far), f"before_{m}") for m, k in zip(measures, known)}
-        | {f"after_{m}": F.coalesce(F.last(k, ignorenulls=True).over(from_end), f"after_{m}") for m, k in zip(measures, known)})
+        {"next_hour": F.coalesce("next_hour", "next_first", F.col(hour) + 1)}
+        | {f"before_{m}": F.coalesce(f"before_{m}", f"earlier_{m}") for m in measures}
+        | {f"after_{m}": F.coalesce(f"after_{m}", f"later_{m}") for m in measures})
     every = rows.withColumn("at", F.explode(F.sequence(F.col(hour), F.col("next_hour") - 1)))
 
     values, filled = [], []

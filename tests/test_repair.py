@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from obsframe.operators import repair
@@ -39,3 +41,22 @@ def test_values_of_one_hour_count_as_their_mean(spark):
     rows = [("a", 1, 1.0), ("a", 1, 3.0), ("a", 1, None), ("a", 3, 6.0), ("a", 9, None), (None, 2, 5.0)]
     got = repair.fill_hours(spark.createDataFrame(rows, "city string, hour long, x double"), ["x"]).collect()
     assert sorted((r.city, r.hour, r.x, r.x_filled) for r in got) == [("a", 1, 2.0, False), ("a", 2, 4.0, True), ("a", 3, 6.0, False)]
+
+
+def test_hours_without_a_key_or_number_are_left_out(spark):
+    rows = [(None, 2, 5.0), ("a", None, 5.0), ("a", 4, 1.0), ("a", 4, 1.0), ("", 4, 2.0)]
+    df = spark.createDataFrame(rows, "city string, hour long, x double")
+    assert sorted((r.city, r.hour, r.x, r.x_filled) for r in repair.fill_hours(df, ["x"]).collect()) == [("", 4, 2.0, False), ("a", 4, 1.0, False)]
+    assert repair.fill_hours(df.limit(0), ["x"]).isEmpty()
+
+
+def test_hours_are_sorted_once(spark):
+    """Also where the ends of the stretches are too many to broadcast; the other three sorts find and join those."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = spark.createDataFrame([("a", 1, 1.0, None)], "city string, hour long, x double, y double")
+        plan = repair.fill_hours(df, ["x", "y"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sorts = re.findall(r" Sort \[([^\]]*)\]", plan)
+    assert len(sorts) == 4 and sum("hour" in keys for keys in sorts) == 1
